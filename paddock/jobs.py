@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics
+from paddock.plans import analytics, profiles, quality, summaries, timing
+from paddock.session import run_dir
 from paddock.sources.raw import RaceData
 
 
@@ -74,3 +75,139 @@ def constructor_driver_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constructor_driver_tenure_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.constructor_driver_tenure_all(_t(spark, data_dir))
+
+
+# Season and career summaries
+
+
+def driver_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.driver_season_summary(_t(spark, data_dir))
+
+
+def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.driver_career_summary(_t(spark, data_dir))
+
+
+def constructor_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.constructor_season_points(_t(spark, data_dir))
+
+
+def retirements_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.retirements_by_status(_t(spark, data_dir))
+
+
+def circuit_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.circuit_winners(_t(spark, data_dir))
+
+
+def grid_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.grid_vs_finish(_t(spark, data_dir))
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.approx_distinct_drivers_per_season(_t(spark, data_dir))
+
+
+# Lap and pit-stop timing
+
+
+def fastest_lap_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.fastest_lap_per_race(_t(spark, data_dir))
+
+
+def lap_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.lap_time_summary(_t(spark, data_dir))
+
+
+def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.laps_led(_t(spark, data_dir))
+
+
+def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.pit_stop_summary(_t(spark, data_dir))
+
+
+def fastest_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.fastest_pit_stops(_t(spark, data_dir))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.approx_lap_time_quantiles(_t(spark, data_dir))
+
+
+# Data quality
+
+
+def drop_race_schedule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.drop_race_schedule_columns(_t(spark, data_dir))
+
+
+def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.coerce_dates(_t(spark, data_dir))
+
+
+def coerce_result_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.coerce_result_numbers(_t(spark, data_dir))
+
+
+def cast_sentinel_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cast_sentinel_lenient(_t(spark, data_dir))
+
+
+def cast_sentinel_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cast_sentinel_strict(_t(spark, data_dir))
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.primary_key_violations(_t(spark, data_dir))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.foreign_key_violations(_t(spark, data_dir))
+
+
+def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.type_violations(_t(spark, data_dir))
+
+
+def qualifying_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.qualifying_conflicts(_t(spark, data_dir))
+
+
+def namesake_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.namesake_drivers(_t(spark, data_dir))
+
+
+# Profiles
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.preview_rows(_t(spark, data_dir))
+
+
+def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.table_info(_t(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.describe_numeric(_t(spark, data_dir))
+
+
+def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.approx_describe_numeric(_t(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.null_counts(_t(spark, data_dir))
+
+
+def sentinel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.sentinel_counts(_t(spark, data_dir))
+
+
+def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.null_patterns(_t(spark, data_dir))
+
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_raw_tables(_t(spark, data_dir), run_dir(spark, "profile_raw_tables"))
