@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, profiles, quality, summaries, timing
+from paddock.plans import analytics, profiles, quality, stages, summaries, timing, warehouse
 from paddock.session import run_dir
 from paddock.sources.raw import RaceData
 
@@ -211,3 +211,92 @@ def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_raw_tables(_t(spark, data_dir), run_dir(spark, "profile_raw_tables"))
+
+
+# Warehouse
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_date(_t(spark, data_dir))
+
+
+def dim_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_race(_t(spark, data_dir))
+
+
+def dim_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_circuit(_t(spark, data_dir))
+
+
+def dim_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_driver(_t(spark, data_dir))
+
+
+def dim_constructor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_constructor(_t(spark, data_dir))
+
+
+def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.dim_status(_t(spark, data_dir))
+
+
+def fact_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.fact_race_results(_t(spark, data_dir))
+
+
+def fact_race_results_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.fact_race_results_strict(_t(spark, data_dir))
+
+
+def fact_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.fact_lap_times(_t(spark, data_dir))
+
+
+def fact_constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.fact_constructor_standings(_t(spark, data_dir))
+
+
+def fact_driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.fact_driver_standings(_t(spark, data_dir))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse into a new namespace under the shared folder."""
+    return warehouse.build_warehouse(_t(spark, data_dir), f"{run_dir(spark, 'build_warehouse')}/warehouse")
+
+
+def rebuild_warehouse_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    namespace = f"{run_dir(spark, 'rebuild_warehouse')}/warehouse"
+    return warehouse.rebuild_warehouse_after_stop(_t(spark, data_dir), namespace)
+
+
+# Pipeline stages
+
+
+def clean_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.clean_raw_exports(_t(spark, data_dir), f"{run_dir(spark, 'clean_raw_exports')}/exports")
+
+
+def read_indexed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.read_indexed_export(_t(spark, data_dir), f"{run_dir(spark, 'read_indexed_export')}/exports")
+
+
+def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.infer_raw_schema(_t(spark, data_dir), f"{run_dir(spark, 'infer_raw_schema')}/exports")
+
+
+def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw tables into exports, then load them into source tables."""
+    root = run_dir(spark, "load_source_tables")
+    stages.clean_raw_exports(_t(spark, data_dir), f"{root}/exports").collect()
+    return stages.load_source_tables(spark, f"{root}/exports", f"{root}/source")
+
+
+def reload_sources_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "reload_sources")
+    stages.clean_raw_exports(_t(spark, data_dir), f"{root}/exports").collect()
+    return stages.reload_sources_after_stop(spark, f"{root}/exports", f"{root}/source")
+
+
+def incremental_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.incremental_results_append(_t(spark, data_dir), f"{run_dir(spark, 'results_append')}/tables")

@@ -3,7 +3,7 @@ key, reference and type violations, and the duplicate and namesake reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import to_date_strict
@@ -83,8 +83,9 @@ class UncastableValueError(RuntimeError):
     """A value other than the missing marker did not cast under the strict cast."""
 
 
-def cast_sentinel(results: DataFrame, strict: bool = False) -> DataFrame:
-    """Warehouse cast of finish position and fastest-lap speed.
+def sentinel_casts(strict: bool = False) -> tuple[Column, Column]:
+    """Warehouse cast of a result's finish position and fastest-lap speed,
+    as ``finish_position`` and ``fastest_lap_speed`` columns.
 
     The marker becomes null. Lenient: any other text that does not cast
     becomes null. Strict: such a value fails the job; the check runs inside
@@ -93,19 +94,23 @@ def cast_sentinel(results: DataFrame, strict: bool = False) -> DataFrame:
     position = lenient_int("position")
     speed = lenient_double("fastestLapSpeed")
     if strict:
-        position = F.when(
-            is_castable_or_missing("position", position), position
-        ).otherwise(F.raise_error(F.concat(F.lit("finish position does not cast: "), F.col("position"))))
+        position = F.when(is_castable_or_missing("position", position), position).otherwise(
+            F.raise_error(F.concat(F.lit("finish position does not cast: "), F.col("position")))
+        )
         speed = F.when(is_castable_or_missing("fastestLapSpeed", speed), speed).otherwise(
             F.raise_error(F.concat(F.lit("fastest lap speed does not cast: "), F.col("fastestLapSpeed")))
         )
-    return results.select(
-        "resultId",
+    return (
         position.cast("int").alias("finish_position"),
         speed.cast("double").alias("fastest_lap_speed"),
     )
 
 
+def cast_sentinel(results: DataFrame, strict: bool = False) -> DataFrame:
+    """``resultId`` with the warehouse casts (see ``sentinel_casts``)."""
+    return results.select("resultId", *sentinel_casts(strict))
+
+
 def cast_sentinel_lenient(t) -> DataFrame:
     return cast_sentinel(t.results).dropDuplicates(["resultId"])
 
