@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.plans import analytics, profiles, quality, stages, summaries, timing, warehouse
 from paddock.session import run_dir
 from paddock.sources.raw import RaceData
+from paddock.streaming import race_feed
 
 
 def _t(spark: SparkSession, data_dir: str) -> RaceData:
@@ -300,3 +301,23 @@ def reload_sources_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.incremental_results_append(_t(spark, data_dir), f"{run_dir(spark, 'results_append')}/tables")
+
+
+# Streams (each run consumes the table's files to the end, then returns the
+# resulting table; rerunning on the same folder resumes from its checkpoint)
+
+
+def stream_lap_times_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_feed.run_lap_ingest(spark, data_dir, run_dir(spark, "stream_lap_times_ingest"))
+
+
+def stream_race_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_feed.run_running_order(spark, data_dir, run_dir(spark, "stream_race_order"))
+
+
+def stream_pit_stop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_feed.run_pit_stop_totals(spark, data_dir, run_dir(spark, "stream_pit_stop_totals"))
+
+
+def stream_driver_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_feed.run_driver_wins(spark, data_dir, run_dir(spark, "stream_driver_wins"))
