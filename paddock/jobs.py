@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, profiles, quality, stages, summaries, timing, warehouse
+from paddock.plans import analytics, profiles, publish, quality, stages, summaries, timing, warehouse
 from paddock.session import run_dir
 from paddock.sources.raw import RaceData
 from paddock.streaming import race_feed
@@ -321,3 +321,7 @@ def stream_pit_stop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_driver_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_feed.run_driver_wins(spark, data_dir, run_dir(spark, "stream_driver_wins"))
+
+
+def publish_query_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.publish_query_records(_t(spark, data_dir), f"{run_dir(spark, 'publish_query_records')}/records")
