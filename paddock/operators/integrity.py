@@ -41,14 +41,12 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def has_key_violation(df: DataFrame, keys: Sequence[str]) -> bool:
-    return not key_violations(df, keys).isEmpty()
-
 
 def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct keys of ``batch`` already present in ``existing``."""
+    """Key rows of ``batch`` whose key is already present in ``existing``
+    (a semi-join: each side is shuffled once, nothing is deduplicated)."""
     keys = list(keys)
-    return batch.select(*keys).distinct().join(existing.select(*keys).distinct(), keys, "left_semi")
+    return batch.select(*keys).join(existing.select(*keys), keys, "left_semi")
 
 
 def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

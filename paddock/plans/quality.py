@@ -79,10 +79,6 @@ FROM results
 """
 
 
-class UncastableValueError(RuntimeError):
-    """A value other than the missing marker did not cast under the strict cast."""
-
-
 def sentinel_casts(strict: bool = False) -> tuple[Column, Column]:
     """Warehouse cast of a result's finish position and fastest-lap speed,
     as ``finish_position`` and ``fastest_lap_speed`` columns.

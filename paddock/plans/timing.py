@@ -46,12 +46,13 @@ JOIN (SELECT raceId, MIN(milliseconds) AS best FROM lap_times GROUP BY raceId) b
 def lap_time_summary(t) -> DataFrame:
     """Per race and driver: distinct laps timed, total, best and mean lap.
 
-    Laps are hash-partitioned once by (raceId, driverId); both the per-lap
-    reduction and the per-driver aggregate run inside that partitioning, so
-    the table is shuffled once. Keying on the race as well spreads a driver
-    who holds many laps over many partitions.
+    Copies collapse map-side before the only full shuffle (by lap key); the
+    per-driver aggregate then runs partially on the reduce side, so the
+    second exchange carries one row per (race, driver) per task. A key
+    repeated many times, or a driver holding many laps, never gathers in one
+    task ahead of aggregation.
     """
-    laps = t.lap_times.select(*LAP_KEY, "milliseconds").repartition("raceId", "driverId")
+    laps = t.lap_times.select(*LAP_KEY, "milliseconds")
     return (
         laps.dropDuplicates(LAP_KEY)
         .groupBy("raceId", "driverId")
@@ -92,9 +93,9 @@ GROUP BY raceId, driverId
 
 def pit_stop_summary(t) -> DataFrame:
     """Per race: pit stops (distinct rows), drivers who stopped, total and
-    mean stop time, long interruptions included. One shuffle by race serves
-    both the copy removal and the aggregate."""
-    stops = t.pit_stops.repartition("raceId").distinct()
+    mean stop time, long interruptions included. Copies collapse map-side
+    before the shuffle, and the per-race aggregate is partial."""
+    stops = t.pit_stops.distinct()
     return stops.groupBy("raceId").agg(
         F.count(F.lit(1)).alias("stops"),
         F.count_distinct("driverId").alias("drivers"),
