@@ -41,7 +41,6 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-
 def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key rows of ``batch`` whose key is already present in ``existing``
     (a semi-join: each side is shuffled once, nothing is deduplicated)."""

@@ -9,7 +9,7 @@ and the first field of each row is the row's 0-based position in the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_WRITE_OPTIONS = {
@@ -39,27 +39,35 @@ INFER_INTEGER = r"^[+-]?[0-9]+$"
 INFER_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-def with_row_ordinal(df: DataFrame, name: str = "_ordinal") -> DataFrame:
+def with_row_ordinal(df: DataFrame, name: str = "_ordinal") -> tuple[DataFrame, int]:
     """Add each row's consecutive 0-based position in ``df`` (partition order,
-    then order within the partition), without moving rows.
-
-    Rows are counted per input partition (a tiny aggregate, one row per
-    partition), the counts are turned into running offsets, and each row adds
-    its partition's offset to its index inside the partition. The offsets
-    table has one row per partition, so broadcasting it is bounded by the
-    partition count, not the data. ``df`` must be deterministic (a scan plus
-    narrow transformations), since it is evaluated for the counts and again
-    for the rows.
+    then order within the partition), without moving rows; also return the
+    row count.
+
+    One job counts rows per input partition (only the partition id is
+    materialised, so the scan reads no columns). Those counts, one per
+    partition, become running offsets, and each row adds its partition's
+    offset to its index inside the partition. The offsets table has one row
+    per partition, so broadcasting it is bounded by the partition count, not
+    the data. ``df`` must be deterministic (a scan plus narrow
+    transformations), since it is evaluated for the counts and again for the
+    rows.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    spark = df.sparkSession
+    tagged = df.withColumn("_pid", F.spark_partition_id())
+    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    offset_table = spark.createDataFrame(offsets, "_pid int, _offset bigint")
+    # monotonically_increasing_id is (partition id << 33) + index in partition.
     position = F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .select(position.alias(name), *[F.col(c) for c in df.columns])
+    indexed = tagged.withColumn("_mid", F.monotonically_increasing_id())
+    numbered = indexed.join(F.broadcast(offset_table), "_pid").select(
+        position.alias(name), *[F.col(c) for c in df.columns]
     )
+    return numbered, running
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -67,14 +75,16 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def write_export(df: DataFrame, path: str, ordinal: bool = True) -> None:
-    """Write ``df`` as a CSV export folder at ``path`` (which must not exist)."""
+def write_export(df: DataFrame, path: str, ordinal: bool = True) -> int | None:
+    """Write ``df`` as a CSV export folder at ``path`` (which must not exist).
+    With ``ordinal``, returns the rows written."""
     text = as_text(df)
+    rows = None
     if ordinal:
-        text = with_row_ordinal(text).select(
-            F.col("_ordinal").cast("string").alias(""), *[F.col(c) for c in df.columns]
-        )
+        numbered, rows = with_row_ordinal(text)
+        text = numbered.select(F.col("_ordinal").cast("string").alias(""), *[F.col(c) for c in df.columns])
     text.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    return rows
 
 
 def export_exists(spark: SparkSession, path: str) -> bool:

@@ -16,7 +16,9 @@ def test_unknown_column_is_an_error(spark, sf001):
 
 def test_row_ordinal_is_consecutive(spark):
     df = spark.range(0, 1000, 1, 7).withColumnRenamed("id", "v")
-    got = rows_of(with_row_ordinal(df))
+    numbered, total = with_row_ordinal(df)
+    got = rows_of(numbered)
+    assert total == 1000
     assert sorted(r[0] for r in got) == list(range(1000))
     assert all(r[0] == r[1] for r in got)
 
