@@ -133,3 +133,42 @@ def infer_types(df: DataFrame) -> DataFrame:
         )
         fields.append(F.struct(F.lit(c).alias("column"), F.lit(i + 1).alias("ordinal"), inferred.alias("inferred")))
     return totals.select(F.explode(F.array(*fields)).alias("f")).select("f.*")
+
+
+_INFERRED_TYPES = {"bigint": "bigint", "double": "double", "string": "string"}
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, indexed: bool = False) -> DataFrame:
+    """Read a CSV export with a header.
+
+    With a ``schema`` (a ``StructType``), columns are matched to it **by
+    name** (Spark would apply a schema by position, shifting every value when
+    an ordinal column leads) and cast leniently: a value that does not cast
+    becomes null. Without one, each column's type is inferred from all its
+    values (see ``infer_types``) and applied the same way.
+    """
+    text = read_export(spark, path, indexed=indexed)
+    if schema is None:
+        kinds = {r["column"]: r["inferred"] for r in infer_types(text).collect()}
+        return text.select(*[F.col(c).try_cast(_INFERRED_TYPES[kinds[c]]).alias(c) for c in text.columns])
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} lacks column(s) {', '.join(missing)}")
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_indexed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an indexed export as text, without its ordinal column."""
+    return read_export(spark, path, indexed=True)
+
+
+def write_csv(df: DataFrame, path: str, index_by: list[str] | None = None) -> int | None:
+    """Write ``df`` as a CSV export. With ``index_by``, rows are sorted by
+    those columns first and the leading ordinal follows that order; the
+    sorted rows are checkpointed to the shared folder so the ordinal is
+    computed over one fixed copy. Without it, no ordinal is written."""
+    if not index_by:
+        write_export(df, path, ordinal=False)
+        return None
+    ordered = df.orderBy(*index_by).checkpoint(eager=True)
+    return write_export(ordered, path, ordinal=True)

@@ -169,3 +169,28 @@ def test_append_refuses_conflicting_batch(spark, tmp_path):
     repeats = spark.createDataFrame([(2, "b"), (2, "b")], "id bigint, v string")
     assert stages.append_keyed(store, "t", repeats, ["id"]) == ("appended", 2)
     assert stages.append_keyed(store, "t", repeats, ["id"]) == ("refused", 2)
+
+
+def test_read_csv_by_name_and_inferred(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from paddock.sources.exports import read_csv, write_csv
+
+    df = spark.createDataFrame([(3, "c", 1.5), (1, "a", None), (2, "b", 2.0)], "id bigint, s string, x double")
+    rows = write_csv(df, str(tmp_path / "x"), index_by=["id"])
+    assert rows == 3
+    back = read_export(spark, str(tmp_path / "x"), indexed=False)
+    assert sorted(rows_of(back.select(back.columns[0], "id"))) == [("0", "1"), ("1", "2"), ("2", "3")]
+    schema = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("id", T.LongType())])
+    by_name = sorted(rows_of(read_csv(spark, str(tmp_path / "x"), schema, indexed=True)), key=lambda r: r[1])
+    assert by_name == [(None, 1), (2.0, 2), (1.5, 3)]
+    typed = read_csv(spark, str(tmp_path / "x"), indexed=True)
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "string", "double"]
+
+
+def test_create_source_tables(spark, tmp_path):
+    created = stages.create_source_tables(spark, str(tmp_path))
+    assert created == list(LOAD_ORDER)
+    assert stages.create_source_tables(spark, str(tmp_path)) == []
+    store = TableStore(spark, str(tmp_path))
+    assert store.read("results").schema == TABLES["results"].source_schema
