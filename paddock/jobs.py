@@ -325,3 +325,18 @@ def stream_driver_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_query_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_query_records(_t(spark, data_dir), f"{run_dir(spark, 'publish_query_records')}/records")
+
+
+# Further questions
+
+
+def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.season_calendar(_t(spark, data_dir))
+
+
+def pole_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.pole_conversion(_t(spark, data_dir))
+
+
+def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.position_changes(_t(spark, data_dir))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.dates import to_date_strict
 from paddock.functions.numbers import is_number_win, number_int
-from paddock.functions.rules_sql import sql_is_win, sql_whole
+from paddock.functions.rules_sql import sql_date, sql_is_win, sql_whole
 from paddock.operators.dedup import distinct_results
 
 
@@ -232,3 +233,51 @@ def approx_distinct_drivers_per_season(t, relative_error: float = 0.01) -> DataF
         .groupBy("year")
         .agg(F.approx_count_distinct("driverId", relative_error).alias("drivers"))
     )
+
+
+def season_calendar(t) -> DataFrame:
+    """Per season: races held, highest round, first and last race date (by
+    the date rule; unparseable dates are skipped) and distinct circuits."""
+    races = t.races.select("year", "round", "circuitId", to_date_strict("date").alias("date"))
+    return races.groupBy("year").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.max("round").alias("rounds"),
+        F.min("date").alias("first_race"),
+        F.max("date").alias("last_race"),
+        F.count_distinct("circuitId").alias("circuits"),
+    )
+
+
+SEASON_CALENDAR_SQL = f"""
+SELECT year, COUNT(*) AS races, MAX(round) AS rounds, MIN({sql_date('date')}) AS first_race,
+       MAX({sql_date('date')}) AS last_race, COUNT(DISTINCT circuitId) AS circuits
+FROM races GROUP BY year
+"""
+
+
+def pole_conversion(t) -> DataFrame:
+    """Per driver id with at least one pole: races started from pole, how
+    many of those the driver won, and the share converted.
+
+    A pole is a race where the driver has a qualifying row in first place;
+    a win from pole is such a race where one of the driver's results is first
+    by the numeric rule. Both are reduced to distinct (race, driver) pairs
+    before the join, so repeated rows never inflate either side.
+    """
+    poles = t.qualifying.filter(F.col("position") == 1).select("raceId", "driverId").distinct()
+    wins = t.results.filter(is_number_win("position")).select("raceId", "driverId").distinct()
+    joined = poles.join(wins.withColumn("won", F.lit(1)), ["raceId", "driverId"], "left")
+    return joined.groupBy("driverId").agg(
+        F.count(F.lit(1)).alias("poles"),
+        F.count("won").alias("wins_from_pole"),
+    ).withColumn("conversion", F.col("wins_from_pole") / F.col("poles"))
+
+
+POLE_CONVERSION_SQL = f"""
+WITH p AS (SELECT DISTINCT raceId, driverId FROM qualifying WHERE position = 1),
+     w AS (SELECT DISTINCT raceId, driverId FROM results WHERE {sql_is_win('position')})
+SELECT p.driverId, COUNT(*) AS poles, COUNT(w.raceId) AS wins_from_pole,
+       COUNT(w.raceId) * 1.0 / COUNT(*) AS conversion
+FROM p LEFT JOIN w ON w.raceId = p.raceId AND w.driverId = p.driverId
+GROUP BY p.driverId
+"""

@@ -8,7 +8,7 @@ groups all laps of a hot key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import LAP_KEY, distinct_laps
@@ -158,3 +158,35 @@ def approx_lap_time_quantiles(t, accuracy: int = QUANTILE_ACCURACY) -> DataFrame
         F.col("q")[0].cast("bigint").alias("p50_ms"),
         F.col("q")[1].cast("bigint").alias("p90_ms"),
     )
+
+
+def position_changes(t) -> DataFrame:
+    """Per race and driver: running position after the first and the last
+    recorded lap, and places gained and lost on track between consecutive
+    recorded laps.
+
+    Laps are reduced once per lap key, then each driver's laps in one race
+    are ordered in a window keyed by (race, driver), which holds at most one
+    race distance of laps; laps without a position are left out.
+    """
+    laps = distinct_laps(t.lap_times.filter(F.col("position").isNotNull()), "position")
+    order = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    moves = laps.withColumn("change", F.lag("position").over(order) - F.col("position"))
+    return moves.groupBy("raceId", "driverId").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.min_by("position", "lap").alias("first_position"),
+        F.max_by("position", "lap").alias("last_position"),
+        F.coalesce(F.sum(F.greatest(F.col("change"), F.lit(0))), F.lit(0)).cast("bigint").alias("places_gained"),
+        F.coalesce(F.sum(F.greatest(-F.col("change"), F.lit(0))), F.lit(0)).cast("bigint").alias("places_lost"),
+    )
+
+
+POSITION_CHANGES_SQL = """
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, position FROM lap_times WHERE position IS NOT NULL),
+     m AS (SELECT *, LAG(position) OVER (PARTITION BY raceId, driverId ORDER BY lap) - position AS change FROM l)
+SELECT raceId, driverId, COUNT(*) AS laps, arg_min(position, lap) AS first_position,
+       arg_max(position, lap) AS last_position,
+       coalesce(SUM(greatest(change, 0)), 0) AS places_gained,
+       coalesce(SUM(greatest(-change, 0)), 0) AS places_lost
+FROM m GROUP BY raceId, driverId
+"""
