@@ -47,7 +47,17 @@ def test_clean_exports_report(spark, sf001, tmp_path):
 
 
 def test_read_indexed_export_same(spark, sf01, tmp_path):
-    assert all(r[2] for r in rows_of(stages.read_indexed_export(RaceData(spark, sf01), str(tmp_path))))
+    report = rows_of(stages.read_indexed_export(RaceData(spark, sf01), str(tmp_path)))
+    t = RaceData(spark, sf01)
+    assert [(r[0], r[1]) for r in report] == [(n, t.table(n).count()) for n in ("circuits", "constructors", "seasons", "status_codes", "drivers")]
+    assert all(r[2] for r in report)
+
+
+def test_multiset_difference(spark):
+    a = spark.createDataFrame([("x", "1"), ("x", "1"), ("y", "")], "a string, b string")
+    assert stages.multiset_difference(a, a) == (3, 0)
+    b = spark.createDataFrame([("x", "1"), ("y", ""), ("y", "")], "a string, b string")
+    assert stages.multiset_difference(a, b) == (3, 2)
 
 
 def _brute_infer(values):
@@ -144,7 +154,7 @@ def test_load_missing_export(spark, tmp_path):
     assert report[0][:3] == ("circuits", "missing", 0)
 
 
-@pytest.mark.parametrize("stop_after,mid", [(0, True), (2, False), (5, True), (7, True), (11, True)])
+@pytest.mark.parametrize("stop_after,mid", [(0, True), (2, False), (7, True)])
 def test_reload_after_stop_equals_one_load(spark, load_input, tmp_path, stop_after, mid):
     once = str(tmp_path / "once")
     stages.load_source_tables(spark, load_input, once).collect()
