@@ -340,3 +340,7 @@ def pole_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.position_changes(_t(spark, data_dir))
+
+
+def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.gap_to_leader(_t(spark, data_dir))

@@ -190,3 +190,37 @@ SELECT raceId, driverId, COUNT(*) AS laps, arg_min(position, lap) AS first_posit
        coalesce(SUM(greatest(-change, 0)), 0) AS places_lost
 FROM m GROUP BY raceId, driverId
 """
+
+
+def gap_to_leader(t) -> DataFrame:
+    """For every lap of every driver: cumulative race time after that lap
+    and the gap to the fastest cumulative time on the same lap of the race.
+
+    Laps are reduced once per lap key; the running sum is a window keyed by
+    (race, driver) and ordered by lap (a lap without a time adds nothing);
+    the leader's time per (race, lap) is a partial aggregate joined back on
+    (race, lap), so no window spans a whole race.
+    """
+    laps = distinct_laps(t.lap_times, "milliseconds")
+    so_far = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    running = laps.withColumn("elapsed_ms", F.sum("milliseconds").over(so_far))
+    leader = running.groupBy("raceId", "lap").agg(F.min("elapsed_ms").alias("leader_ms"))
+    return running.join(leader, ["raceId", "lap"]).select(
+        "raceId",
+        "driverId",
+        "lap",
+        "elapsed_ms",
+        (F.col("elapsed_ms") - F.col("leader_ms")).alias("gap_ms"),
+    )
+
+
+GAP_TO_LEADER_SQL = """
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times),
+     r AS (SELECT raceId, driverId, lap,
+                  SUM(milliseconds) OVER (PARTITION BY raceId, driverId ORDER BY lap
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS elapsed_ms
+           FROM l)
+SELECT r.raceId, r.driverId, r.lap, r.elapsed_ms, r.elapsed_ms - m.leader_ms AS gap_ms
+FROM r JOIN (SELECT raceId, lap, MIN(elapsed_ms) AS leader_ms FROM r GROUP BY raceId, lap) m
+  ON m.raceId = r.raceId AND m.lap = r.lap
+"""
