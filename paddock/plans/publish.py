@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import analytics
+from paddock.plans.stages import for_each_table
 from paddock.sources.records import write_records
 
 __all__ = ["PUBLISHED", "publish_query_records", "write_records"]
@@ -28,13 +29,17 @@ PUBLISHED = (
 )
 
 
-def publish_query_records(t, out_dir: str) -> DataFrame:
+def publish_query_records(t, out_dir: str, parallel: int = 4) -> DataFrame:
     """Write each question's answer under ``out_dir/<question>`` as JSON
-    records; returns one row per question with its path and record count."""
+    records; returns one row per question with its path and record count.
+    The questions are independent and run as concurrent Spark jobs."""
     spark: SparkSession = t.spark
-    report = []
-    for name, ask in PUBLISHED:
+
+    def publish(item) -> tuple[str, str, int]:
+        name, ask = item
         path = f"{out_dir.rstrip('/')}/{name}"
         write_records(ask(t), path)
-        report.append((name, path, spark.read.json(path).count()))
+        return (name, path, spark.read.json(path).count())
+
+    report = for_each_table(publish, PUBLISHED, parallel)
     return spark.createDataFrame(report, "query string, path string, records bigint")

@@ -14,8 +14,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at run time (size-checked broadcasts, skew splitting, partition
-# coalescing); the UI stays off because no job needs a web server.
+# coalescing); fair scheduling shares executors between the concurrent
+# per-table jobs of the pipeline stages; the UI stays off because no job
+# needs a web server.
 DEFAULT_CONF = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -93,13 +93,11 @@ def test_infer_odd_values(spark, tmp_path):
         [("1", "1.5", "1E-4", " 2", "NaN", None, "2024-01-01"), ("-3", "2", "3", "4", "1", None, "x")],
         "a string, b string, c string, d string, e string, f string, g string",
     )
-    raw = raw_frames(spark, {})
     write_export(df, str(tmp_path / "odd"), ordinal=False)
     from paddock.sources.exports import infer_types
 
     got = {r[0]: r[2] for r in rows_of(infer_types(read_export(spark, str(tmp_path / "odd"), indexed=False)))}
     assert got == {"a": "bigint", "b": "double", "c": "double", "d": "string", "e": "string", "f": "string", "g": "string"}
-    assert raw is not None
 
 
 @pytest.fixture(scope="module")
