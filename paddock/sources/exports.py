@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.sources import files
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -88,9 +90,7 @@ def write_export(df: DataFrame, path: str, ordinal: bool = True) -> int | None:
 
 
 def export_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))
+    return files.exists(spark, path)
 
 
 def read_export(spark: SparkSession, path: str, indexed: bool = True) -> DataFrame:

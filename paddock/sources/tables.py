@@ -22,6 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paddock.sources import files
+
 _LOG = "_commits"
 
 
@@ -31,64 +33,19 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    # -- file-system helpers -------------------------------------------------
-
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
-
-    def _write_text(self, path: str, text: str) -> None:
-        """Create ``path`` with ``text`` atomically: write a hidden file, then
-        rename it into place. Fails if ``path`` already exists."""
-        hidden = f"{path.rsplit('/', 1)[0]}/.tmp-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._Path(hidden), False)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-        if self._exists(path) or not self._fs.rename(self._Path(hidden), self._Path(path)):
-            self._fs.delete(self._Path(hidden), False)
-            raise RuntimeError(f"commit {path} already exists; is another writer active?")
-
-    def _read_text(self, path: str) -> str:
-        stream = self._fs.open(self._Path(path))
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    # -- commits -----------------------------------------------------------------
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[int]:
-        log = f"{self.path(name)}/{_LOG}"
-        if not self._exists(log):
-            return []
-        versions = []
-        for status in self._fs.listStatus(self._Path(log)):
-            file_name = status.getPath().getName()
-            if file_name.endswith(".json") and file_name[:-5].isdigit():
-                versions.append(int(file_name[:-5]))
-        return sorted(versions)
+        names = files.list_names(self.spark, f"{self.path(name)}/{_LOG}")
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def _state(self, name: str) -> dict | None:
         versions = self._versions(name)
         if not versions:
             return None
-        state = json.loads(self._read_text(f"{self.path(name)}/{_LOG}/{versions[-1]:012d}.json"))
+        state = json.loads(files.read_text(self.spark, f"{self.path(name)}/{_LOG}/{versions[-1]:012d}.json"))
         state["version"] = versions[-1]
         return state
 
@@ -98,7 +55,10 @@ class TableStore:
     def _commit(self, name: str, parts: list[dict], schema: T.StructType, expected: int | None) -> None:
         version = 0 if expected is None else expected + 1
         body = json.dumps({"parts": parts, "schema": schema.json()})
-        self._write_text(f"{self.path(name)}/{_LOG}/{version:012d}.json", body)
+        try:
+            files.create_text(self.spark, f"{self.path(name)}/{_LOG}/{version:012d}.json", body)
+        except FileExistsError as error:
+            raise RuntimeError(f"table {name} changed while committing; is another writer active?") from error
 
     def create(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table unless it exists; True when created."""
@@ -141,7 +101,7 @@ class TableStore:
 
     def discard(self, name: str, folder: str) -> None:
         """Remove a staged folder this run wrote and decided not to commit."""
-        self._fs.delete(self._Path(f"{self.path(name)}/{folder}"), True)
+        files.delete_own(self.spark, f"{self.path(name)}/{folder}")
 
     def commit(
         self,

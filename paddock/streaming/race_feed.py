@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paddock.functions.numbers import is_number_win
 from paddock.operators.dedup import LAP_KEY
 from paddock.schemas import SPARK_TYPES, TABLES
+from paddock.sources import files
 from paddock.sources.raw import raw_path
 from paddock.sources.tables import TableStore
 
@@ -49,9 +50,7 @@ def table_stream(
     reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path) and not fs.getFileStatus(jvm_path).isDirectory():
+    if files.is_file(spark, path):
         return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
     return reader.parquet(path)
 

@@ -4,7 +4,7 @@ import pytest
 
 from paddock.plans import analytics
 from paddock.sources.raw import RaceData
-from support import assert_matches_sql, assert_rows_equal, assert_sorted_by, raw_frames, rows_of, schema_of
+from support import assert_matches_sql, assert_sorted_by, raw_frames, rows_of, schema_of
 
 CASES = [
     ("driver_points", analytics.DRIVER_POINTS_SQL),
