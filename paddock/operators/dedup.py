@@ -1,10 +1,16 @@
 """Once-per-key reduction of tables whose repeated rows are exact copies.
 
-The raw fact tables repeat some rows whole. Every query that counts or sums
-reduces them to one row per key first, and always *after* its own filters and
-column pruning, so the shuffle carries as few rows and columns as possible.
-``dropDuplicates`` on the key becomes a hash aggregate with a map-side partial
-step, so copies inside one input split never cross the network.
+The raw fact tables repeat some rows whole, and rows sharing a key are
+always copies of each other. Every query that counts or sums reduces them to
+one row per key first, and always *after* its own filters and column
+pruning, so the shuffle carries as few rows and columns as possible.
+
+Because same-key rows are copies, the distinct projected rows are exactly
+one row per key. ``distinct()`` plans as a hash aggregate keyed on the
+projected columns, with a map-side partial step (copies inside one input
+split never cross the network) and no sort, even when text columns are
+carried; ``dropDuplicates`` on the key alone would need ``first()`` buffers,
+which fall back to a sort-based aggregate for text.
 """
 
 from __future__ import annotations
@@ -15,17 +21,13 @@ RESULT_KEY = ["resultId"]
 LAP_KEY = ["raceId", "driverId", "lap"]
 
 
-def once_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.dropDuplicates(keys)
-
-
 def distinct_results(results: DataFrame, *columns: str) -> DataFrame:
     """Results reduced to one row per resultId, keeping ``columns``."""
     wanted = ["resultId"] + [c for c in columns if c != "resultId"]
-    return results.select(*wanted).dropDuplicates(RESULT_KEY)
+    return results.select(*wanted).distinct()
 
 
 def distinct_laps(laps: DataFrame, *columns: str) -> DataFrame:
     """Lap rows reduced to one row per (raceId, driverId, lap)."""
     wanted = LAP_KEY + [c for c in columns if c not in LAP_KEY]
-    return laps.select(*wanted).dropDuplicates(LAP_KEY)
+    return laps.select(*wanted).distinct()
