@@ -266,11 +266,6 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.build_warehouse(_t(spark, data_dir), f"{run_dir(spark, 'build_warehouse')}/warehouse")
 
 
-def rebuild_warehouse_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    namespace = f"{run_dir(spark, 'rebuild_warehouse')}/warehouse"
-    return warehouse.rebuild_warehouse_after_stop(_t(spark, data_dir), namespace)
-
-
 # Pipeline stages
 
 
@@ -293,16 +288,6 @@ def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.load_source_tables(spark, f"{root}/exports", f"{root}/source")
 
 
-def reload_sources_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_dir(spark, "reload_sources")
-    stages.clean_raw_exports(_t(spark, data_dir), f"{root}/exports").collect()
-    return stages.reload_sources_after_stop(spark, f"{root}/exports", f"{root}/source")
-
-
-def incremental_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.incremental_results_append(_t(spark, data_dir), f"{run_dir(spark, 'results_append')}/tables")
-
-
 # Streams (each run consumes the table's files to the end, then returns the
 # resulting table; rerunning on the same folder resumes from its checkpoint)
 

@@ -157,15 +157,19 @@ def test_reload_after_stop_equals_one_load(spark, load_input, tmp_path, stop_aft
     once = str(tmp_path / "once")
     stages.load_source_tables(spark, load_input, once).collect()
     expected = rows_of(stages.source_table_rows(spark, once))
-    got = rows_of(stages.reload_sources_after_stop(spark, load_input, str(tmp_path / "again"), stop_after, mid))
-    assert got == expected
-
-
-def test_incremental_append(spark, sf01, tmp_path):
-    got = rows_of(stages.incremental_results_append(RaceData(spark, sf01), str(tmp_path)))
-    t = RaceData(spark, sf01)
-    total = t.results.dropDuplicates(["resultId"]).count()
-    assert got == [(1, "appended", total), (2, "refused", total)]
+    again = str(tmp_path / "again")
+    # A stopped run: the first tables loaded, the next one written but not committed.
+    if stop_after:
+        stages.load_source_tables(spark, load_input, again, LOAD_ORDER[:stop_after]).collect()
+    if mid:
+        name = LOAD_ORDER[stop_after]
+        store = TableStore(spark, again)
+        store.create(name, TABLES[name].source_schema)
+        store.stage(name, stages.typed_source(name, read_export(spark, stages.export_path(load_input, name))))
+        assert store.read(name).count() == 0
+    stages.load_source_tables(spark, load_input, again).collect()
+    stages.load_source_tables(spark, load_input, again).collect()
+    assert rows_of(stages.source_table_rows(spark, again)) == expected
 
 
 def test_append_refuses_conflicting_batch(spark, tmp_path):
