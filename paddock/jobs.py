@@ -329,3 +329,7 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.gap_to_leader(_t(spark, data_dir))
+
+
+def lap_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.lap_time_consistency(_t(spark, data_dir))

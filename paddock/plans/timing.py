@@ -224,3 +224,50 @@ SELECT r.raceId, r.driverId, r.lap, r.elapsed_ms, r.elapsed_ms - m.leader_ms AS
 FROM r JOIN (SELECT raceId, lap, MIN(elapsed_ms) AS leader_ms FROM r GROUP BY raceId, lap) m
   ON m.raceId = r.raceId AND m.lap = r.lap
 """
+
+
+def lap_time_consistency(t) -> DataFrame:
+    """Per race and driver: how even the lap times were over the laps not
+    disturbed by a pit stop.
+
+    A stop's in-lap (the lap it is recorded on) and out-lap (the next one)
+    are left out; every other timed lap counts once per lap key. Returned:
+    laps counted, mean, sample deviation (null for a single lap), spread
+    (slowest minus fastest) and the deviation relative to the mean.
+
+    The stop laps are a small key set (a few per driver per race) built with
+    a map-side distinct; the anti-join on the lap key is broadcast by
+    adaptive execution when that set is small, else sort-merged on the lap
+    key the lap reduction already shuffled by. The final aggregate runs
+    partially per task, so a driver with many laps never gathers in one.
+    """
+    stops = t.pit_stops.filter(F.col("lap").isNotNull()).select(
+        "raceId", "driverId", F.explode(F.array(F.col("lap"), F.col("lap") + 1)).alias("lap")
+    ).distinct()
+    laps = distinct_laps(t.lap_times.filter(F.col("milliseconds").isNotNull()), "milliseconds")
+    clean = laps.join(stops, LAP_KEY, "left_anti")
+    return (
+        clean.groupBy("raceId", "driverId")
+        .agg(
+            F.count(F.lit(1)).alias("laps"),
+            F.avg("milliseconds").alias("mean_ms"),
+            F.stddev_samp("milliseconds").alias("stddev_ms"),
+            (F.max("milliseconds") - F.min("milliseconds")).alias("spread_ms"),
+        )
+        .withColumn("relative_stddev", F.col("stddev_ms") / F.col("mean_ms"))
+    )
+
+
+LAP_TIME_CONSISTENCY_SQL = """
+WITH stop_laps AS (
+       SELECT DISTINCT raceId, driverId, lap FROM pit_stops WHERE lap IS NOT NULL
+       UNION
+       SELECT DISTINCT raceId, driverId, lap + 1 FROM pit_stops WHERE lap IS NOT NULL),
+     l AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times WHERE milliseconds IS NOT NULL)
+SELECT raceId, driverId, COUNT(*) AS laps, AVG(milliseconds) AS mean_ms,
+       STDDEV_SAMP(milliseconds) AS stddev_ms, MAX(milliseconds) - MIN(milliseconds) AS spread_ms,
+       STDDEV_SAMP(milliseconds) / AVG(milliseconds) AS relative_stddev
+FROM l
+WHERE NOT EXISTS (SELECT 1 FROM stop_laps s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap = l.lap)
+GROUP BY raceId, driverId
+"""

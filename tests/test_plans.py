@@ -17,6 +17,7 @@ READ_ONLY = [
     summaries.approx_distinct_drivers_per_season, summaries.season_calendar, summaries.pole_conversion,
     timing.fastest_lap_per_race, timing.lap_time_summary, timing.laps_led, timing.pit_stop_summary,
     timing.fastest_pit_stops, timing.approx_lap_time_quantiles, timing.position_changes, timing.gap_to_leader,
+    timing.lap_time_consistency,
     quality.primary_key_violations, quality.foreign_key_violations, quality.type_violations,
     quality.qualifying_conflicts, quality.namesake_drivers, quality.coerce_result_numbers,
     profiles.describe_numeric, profiles.approx_describe_numeric, profiles.null_counts, profiles.null_patterns,
