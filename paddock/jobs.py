@@ -323,6 +323,14 @@ def pole_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.pole_conversion(_t(spark, data_dir))
 
 
+def hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.hat_tricks(_t(spark, data_dir))
+
+
+def grid_finish_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.grid_finish_correlation(_t(spark, data_dir))
+
+
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.position_changes(_t(spark, data_dir))
 

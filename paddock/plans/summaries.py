@@ -281,3 +281,78 @@ SELECT p.driverId, COUNT(*) AS poles, COUNT(w.raceId) AS wins_from_pole,
 FROM p LEFT JOIN w ON w.raceId = p.raceId AND w.driverId = p.driverId
 GROUP BY p.driverId
 """
+
+
+def hat_tricks(t) -> DataFrame:
+    """Per driver with at least one: races the driver started from pole,
+    won, and set the fastest lap in (fastest-lap rank 1) with that same
+    result, and the first and last season it happened.
+
+    Only results that are both a win and a fastest lap by the numeric rule
+    pass the filter, so the large table shrinks to about one row per race
+    before any shuffle; poles are distinct (race, driver) pairs, and the
+    semi-join keeps a race once however often qualifying lists it. Names are
+    attached after counting.
+    """
+    poles = t.qualifying.filter(F.col("position") == 1).select("raceId", "driverId")
+    doubles = (
+        t.results.filter(is_number_win("position") & (number_int("rank") == F.lit(1)))
+        .select("raceId", "driverId")
+        .distinct()
+    )
+    races = doubles.join(poles, ["raceId", "driverId"], "left_semi").join(t.races.select("raceId", "year"), "raceId", "left")
+    counted = races.groupBy("driverId").agg(
+        F.count(F.lit(1)).alias("hat_tricks"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    names = t.drivers.select("driverId", "forename", "surname")
+    return counted.join(names, "driverId", "left").select(
+        "driverId", "forename", "surname", "hat_tricks", "first_year", "last_year"
+    )
+
+
+HAT_TRICKS_SQL = f"""
+WITH d AS (SELECT DISTINCT raceId, driverId FROM results
+           WHERE {sql_is_win('position')} AND {sql_whole('rank')} = 1),
+     h AS (SELECT d.raceId, d.driverId FROM d
+           WHERE EXISTS (SELECT 1 FROM qualifying q
+                         WHERE q.raceId = d.raceId AND q.driverId = d.driverId AND q.position = 1))
+SELECT h.driverId, dr.forename, dr.surname, COUNT(*) AS hat_tricks, MIN(r.year) AS first_year, MAX(r.year) AS last_year
+FROM h LEFT JOIN races r ON r.raceId = h.raceId
+LEFT JOIN drivers dr ON dr.driverId = h.driverId
+GROUP BY h.driverId, dr.forename, dr.surname
+"""
+
+
+def grid_finish_correlation(t) -> DataFrame:
+    """Per season: how closely the finishing order followed the starting
+    grid, as the Pearson correlation between grid slot and finishing order
+    over the season's results that started from a grid slot (grid above 0).
+
+    Results count once per resultId; the correlation is a single partial
+    aggregate per season (five running sums per task), so a season's
+    results never gather in one task. It is null when a season has fewer
+    than two such results or when either side never varies.
+    """
+    results = distinct_results(t.results, "raceId", "grid", "positionOrder").filter(
+        (F.col("grid") > 0) & F.col("positionOrder").isNotNull()
+    )
+    seasonal = results.join(t.races.select("raceId", "year"), "raceId")
+    return seasonal.groupBy("year").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.corr(F.col("grid").cast("double"), F.col("positionOrder").cast("double")).alias("correlation"),
+    ).select(
+        "year",
+        "results",
+        F.when(F.isnan("correlation"), F.lit(None)).otherwise(F.col("correlation")).alias("correlation"),
+    )
+
+
+GRID_FINISH_CORRELATION_SQL = """
+SELECT r.year, COUNT(*) AS results,
+       CASE WHEN COUNT(*) < 2 OR var_samp(x.grid) = 0 OR var_samp(x.positionOrder) = 0 THEN NULL
+            ELSE corr(x.grid, x.positionOrder) END AS correlation
+FROM (SELECT DISTINCT resultId, raceId, grid, positionOrder FROM results
+      WHERE grid > 0 AND positionOrder IS NOT NULL) x
+JOIN races r ON r.raceId = x.raceId
+GROUP BY r.year
+"""
