@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import analytics
-from paddock.plans.stages import for_each_table
+from paddock.plans.stages import CONCURRENT_TABLES, for_each_table
 from paddock.sources.records import write_records
 
 __all__ = ["PUBLISHED", "publish_query_records", "write_records"]
@@ -29,7 +29,7 @@ PUBLISHED = (
 )
 
 
-def publish_query_records(t, out_dir: str, parallel: int = 4) -> DataFrame:
+def publish_query_records(t, out_dir: str, parallel: int = CONCURRENT_TABLES) -> DataFrame:
     """Write each question's answer under ``out_dir/<question>`` as JSON
     records; returns one row per question with its path and record count.
     The questions are independent and run as concurrent Spark jobs."""
