@@ -145,6 +145,18 @@ TABLES: dict[str, TableSpec] = {
             key=("constructorId",),
             drop=("constructorRef",),
         ),
+        TableSpec(
+            "constructor_results",
+            (
+                ("constructorResultsId", "bigint"),
+                ("raceId", "bigint"),
+                ("constructorId", "bigint"),
+                ("points", "double"),
+                ("status", "string"),
+            ),
+            key=("constructorResultsId",),
+            drop=("status",),
+        ),
         TableSpec(
             "constructor_standings",
             (
@@ -268,7 +280,8 @@ LOAD_ORDER: tuple[str, ...] = (
     "status_codes",
 )
 
-# The twelve raw tables in the order the profiling and cleaning stages list them.
+# The twelve raw tables every data folder holds, in the order the profiling
+# and cleaning stages list them.
 RAW_TABLES: tuple[str, ...] = (
     "circuits",
     "races",
@@ -299,6 +312,16 @@ class Reference:
         return f"{self.child}.{self.column}"
 
 
+# Tables an export may or may not include: per-race team points. Stages
+# process them when asked (``ALL_RAW_TABLES`` / ``FULL_LOAD_ORDER``); a data
+# folder without them reports them absent rather than failing.
+OPTIONAL_TABLES: tuple[str, ...] = ("constructor_results",)
+
+ALL_RAW_TABLES: tuple[str, ...] = RAW_TABLES[:4] + OPTIONAL_TABLES + RAW_TABLES[4:]
+
+# The load order with the optional tables, parents still first.
+FULL_LOAD_ORDER: tuple[str, ...] = LOAD_ORDER[:4] + OPTIONAL_TABLES + LOAD_ORDER[4:]
+
 # Every reference the source schema declares. results.statusId is deliberately
 # absent: the source schema never declared it.
 REFERENCES: tuple[Reference, ...] = (
@@ -318,3 +341,14 @@ REFERENCES: tuple[Reference, ...] = (
     Reference("constructor_standings", "raceId", "races", "raceId"),
     Reference("constructor_standings", "constructorId", "constructors", "constructorId"),
 )
+
+# References of the optional tables; checked on load like the others.
+OPTIONAL_REFERENCES: tuple[Reference, ...] = (
+    Reference("constructor_results", "raceId", "races", "raceId"),
+    Reference("constructor_results", "constructorId", "constructors", "constructorId"),
+)
+
+
+def references_of(child: str) -> list[Reference]:
+    """The declared references of one table, optional tables included."""
+    return [r for r in REFERENCES + OPTIONAL_REFERENCES if r.child == child]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.schemas import TABLES
+from paddock.sources import files
 
 
 def raw_path(data_dir: str, table: str) -> str:
@@ -31,6 +32,10 @@ class RaceData:
     def table(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table (optional tables may be absent)."""
+        return files.exists(self.spark, raw_path(self.data_dir, name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)
@@ -48,6 +53,9 @@ class FrameSet:
     def table(self, name: str) -> DataFrame:
         return self.frames[name]
 
+    def has(self, name: str) -> bool:
+        return name in self.frames
+
     def __getattr__(self, name: str) -> DataFrame:
         frames = self.__dict__.get("frames", {})
         if name in frames:

@@ -206,3 +206,40 @@ def test_create_source_tables(spark, tmp_path):
     assert stages.create_source_tables(spark, str(tmp_path)) == []
     store = TableStore(spark, str(tmp_path))
     assert store.read("results").schema == TABLES["results"].source_schema
+
+
+def test_optional_constructor_results(spark, sf001, tmp_path):
+    from paddock.schemas import ALL_RAW_TABLES, FULL_LOAD_ORDER
+
+    t = raw_frames(
+        spark,
+        {
+            "circuits": [{"circuitId": 1}],
+            "races": [{"raceId": 10, "year": 2000, "round": 1, "circuitId": 1, "date": "2000-03-12"}],
+            "constructors": [{"constructorId": 1, "name": "McX"}],
+            "constructor_results": [
+                {"constructorResultsId": 1, "raceId": 10, "constructorId": 1, "points": 10.0, "status": "\\N"},
+                {"constructorResultsId": 2, "raceId": 10, "constructorId": 1, "points": 0.0, "status": "D"},
+            ],
+        },
+    )
+    exports = str(tmp_path / "exports")
+    cleaned = {r[0]: r for r in rows_of(stages.clean_raw_exports(t, exports, ALL_RAW_TABLES))}
+    assert cleaned["constructor_results"] == ("constructor_results", 2, "constructorResultsId,raceId,constructorId,points")
+    report = {r[0]: r for r in rows_of(stages.load_source_tables(spark, exports, str(tmp_path / "src"), FULL_LOAD_ORDER))}
+    assert list(report) == list(FULL_LOAD_ORDER)
+    assert report["constructor_results"][1:3] == ("loaded", 2)
+
+    orphan = raw_frames(spark, {"constructor_results": [{"constructorResultsId": 3, "raceId": 99, "constructorId": 1}]})
+    exports2 = str(tmp_path / "exports2")
+    stages.clean_raw_exports(orphan, exports2, ["constructor_results"]).collect()
+    store_dir = str(tmp_path / "src")
+    again = rows_of(stages.load_source_tables(spark, exports2, store_dir, ["constructor_results"]))
+    assert again[0][1] == "rejected" and "races" in again[0][3]
+
+    absent = str(tmp_path / "absent")
+    assert rows_of(stages.clean_raw_exports(RaceData(spark, sf001), absent, ["constructor_results"])) == [
+        ("constructor_results", None, None)
+    ]
+    missing = rows_of(stages.load_source_tables(spark, absent, str(tmp_path / "src2"), ["constructor_results"]))
+    assert missing[0][:3] == ("constructor_results", "missing", 0)
