@@ -331,6 +331,10 @@ def grid_finish_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.grid_finish_correlation(_t(spark, data_dir))
 
 
+def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.teammate_head_to_head(_t(spark, data_dir))
+
+
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.position_changes(_t(spark, data_dir))
 

@@ -356,3 +356,54 @@ FROM (SELECT DISTINCT resultId, raceId, grid, positionOrder FROM results
 JOIN races r ON r.raceId = x.raceId
 GROUP BY r.year
 """
+
+
+def teammate_head_to_head(t) -> DataFrame:
+    """Per driver: results shared with at least one team-mate (another
+    result of the same team in the same race), team-mates faced, team-mates
+    finished ahead of (a larger finishing order; ties beat nobody) and the
+    share of those duels won.
+
+    No pairs are formed. Results are reduced to a histogram of finishing
+    places per (race, team); a running sum over that histogram, ordered by
+    place, gives each place the number of team results behind it. The
+    window holds one row per distinct place of a team in one race, so it is
+    bounded by the field of a race however many rows a team or race holds.
+    Each result then joins its own place and the counts are summed per
+    driver with map-side partial aggregation.
+    """
+    results = distinct_results(t.results, "raceId", "constructorId", "driverId", "positionOrder")
+    team = ["raceId", "constructorId"]
+    places = results.groupBy(*team, "positionOrder").agg(F.count(F.lit(1)).alias("at_place"))
+    behind = Window.partitionBy(*team).orderBy(F.desc("positionOrder")).rowsBetween(Window.unboundedPreceding, -1)
+    places = places.select(
+        *team,
+        "positionOrder",
+        F.sum("at_place").over(Window.partitionBy(*team)).alias("entries"),
+        F.coalesce(F.sum("at_place").over(behind), F.lit(0)).alias("behind"),
+    )
+    duels = results.join(places, [*team, "positionOrder"]).select(
+        "driverId", (F.col("entries") - 1).alias("faced"), F.col("behind").alias("beaten")
+    ).filter(F.col("faced") > 0)
+    return (
+        duels.groupBy("driverId")
+        .agg(
+            F.count(F.lit(1)).alias("shared_results"),
+            F.sum("faced").alias("teammates_faced"),
+            F.sum("beaten").alias("teammates_beaten"),
+        )
+        .withColumn("beaten_share", F.col("teammates_beaten") / F.col("teammates_faced"))
+    )
+
+
+TEAMMATE_HEAD_TO_HEAD_SQL = """
+WITH r AS (SELECT DISTINCT resultId, raceId, constructorId, driverId, positionOrder FROM results),
+     p AS (SELECT a.resultId, a.driverId, COUNT(*) AS faced,
+                  COUNT(*) FILTER (WHERE b.positionOrder > a.positionOrder) AS beaten
+           FROM r a JOIN r b
+             ON b.raceId = a.raceId AND b.constructorId = a.constructorId AND b.resultId <> a.resultId
+           GROUP BY a.resultId, a.driverId)
+SELECT driverId, COUNT(*) AS shared_results, SUM(faced) AS teammates_faced, SUM(beaten) AS teammates_beaten,
+       SUM(beaten) * 1.0 / SUM(faced) AS beaten_share
+FROM p GROUP BY driverId
+"""
