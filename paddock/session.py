@@ -31,17 +31,50 @@ DEFAULT_CONF = {
 }
 
 
+# Bytes per task the sizing aims at: file splits read this much, and adaptive
+# execution merges small shuffle partitions up to it.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound on shuffle partitions: map-output bookkeeping grows with
+# map tasks x reduce partitions, so beyond this larger partitions are cheaper.
+MAX_SHUFFLE_PARTITIONS = 60000
+
+
+def sizing_conf(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a largest shuffle of about ``shuffle_bytes``
+    (after pruning and map-side aggregation, usually a fraction of the
+    input).
+
+    The initial shuffle partition count gives each reduce task about
+    ``target_bytes``; adaptive execution then merges partitions that turn
+    out smaller and splits skewed ones, but it never splits an oversized
+    partition up front, so the count must be large enough from the start.
+    """
+    partitions = max(1, min(MAX_SHUFFLE_PARTITIONS, -(-shuffle_bytes // target_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+    }
+
+
 def build_session(
     app_name: str = "paddock",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    shuffle_bytes: int | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``shuffle_bytes`` sizes partitions for data of that scale (see
+    ``sizing_conf``); ``shuffle_partitions`` sets the count directly.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if shuffle_bytes:
+        settings.update(sizing_conf(shuffle_bytes))
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
