@@ -42,3 +42,15 @@ def sql_date(column: str) -> str:
 
 def sql_is_win(column: str = "position") -> str:
     return f"coalesce({sql_whole(column)} = 1, false)"
+
+
+_CLOCK = r"'^([0-9]+):([0-5][0-9])\.([0-9]{3})$'"
+
+
+def sql_clock_ms(column: str) -> str:
+    """Milliseconds of a clock text (``1:25.747``), NULL for anything else."""
+    parts = " + ".join(
+        f"CAST(regexp_extract({column}, {_CLOCK}, {i}) AS BIGINT) * {scale}"
+        for i, scale in ((1, 60000), (2, 1000), (3, 1))
+    )
+    return f"(CASE WHEN regexp_matches({column}, {_CLOCK}) THEN {parts} END)"

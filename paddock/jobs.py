@@ -345,3 +345,15 @@ def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.lap_time_consistency(_t(spark, data_dir))
+
+
+def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.qualifying_gap_to_pole(_t(spark, data_dir))
+
+
+def circuit_lap_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.circuit_lap_records(_t(spark, data_dir))
+
+
+def pit_stop_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.pit_stop_strategy(_t(spark, data_dir))

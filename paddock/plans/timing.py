@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.clock import clock_ms
+from paddock.functions.rules_sql import sql_clock_ms
 from paddock.operators.dedup import LAP_KEY, distinct_laps
 
 # Rank accuracy of the approximate quantiles: the returned value's rank is
@@ -271,3 +273,84 @@ FROM l
 WHERE NOT EXISTS (SELECT 1 FROM stop_laps s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap = l.lap)
 GROUP BY raceId, driverId
 """
+
+
+def qualifying_gap_to_pole(t) -> DataFrame:
+    """Per qualifying entry with a valid session time: its best time over
+    the three sessions, the race's pole time (the best of all entries) and
+    the gap to it, in milliseconds and as a percentage of the pole time.
+
+    Session times are clock texts (``1:25.747``); anything else counts as
+    no time. The pole time is a partial aggregate per race (one row per
+    race), joined back on the race.
+    """
+    best = F.least(clock_ms("q1"), clock_ms("q2"), clock_ms("q3"))
+    entries = t.qualifying.select("qualifyId", "raceId", "driverId", best.alias("best_ms")).filter(
+        F.col("best_ms").isNotNull()
+    )
+    poles = entries.groupBy("raceId").agg(F.min("best_ms").alias("pole_ms"))
+    return entries.join(poles, "raceId").select(
+        "qualifyId",
+        "raceId",
+        "driverId",
+        "best_ms",
+        "pole_ms",
+        (F.col("best_ms") - F.col("pole_ms")).alias("gap_ms"),
+        (F.lit(100.0) * (F.col("best_ms") - F.col("pole_ms")) / F.col("pole_ms")).alias("gap_pct"),
+    )
+
+
+QUALIFYING_GAP_TO_POLE_SQL = f"""
+WITH e AS (SELECT qualifyId, raceId, driverId,
+                  least({sql_clock_ms('q1')}, {sql_clock_ms('q2')}, {sql_clock_ms('q3')}) AS best_ms
+           FROM qualifying),
+     e2 AS (SELECT * FROM e WHERE best_ms IS NOT NULL),
+     p AS (SELECT raceId, MIN(best_ms) AS pole_ms FROM e2 GROUP BY raceId)
+SELECT e2.qualifyId, e2.raceId, e2.driverId, e2.best_ms, p.pole_ms, e2.best_ms - p.pole_ms AS gap_ms,
+       100.0 * (e2.best_ms - p.pole_ms) / p.pole_ms AS gap_pct
+FROM e2 JOIN p ON p.raceId = e2.raceId
+"""
+
+
+def circuit_lap_records(t) -> DataFrame:
+    """The fastest lap ever recorded at each circuit, with its race, season,
+    driver and lap (ties give several rows).
+
+    Built on the per-race fastest laps (about one row per race), so the lap
+    table is only reduced by a partial minimum per race; the circuit records
+    are then picked from those few rows.
+    """
+    per_race = fastest_lap_per_race(t).join(t.races.select("raceId", "circuitId", "year"), "raceId")
+    best = per_race.groupBy("circuitId").agg(F.min("milliseconds").alias("milliseconds"))
+    return per_race.join(best, ["circuitId", "milliseconds"]).select(
+        "circuitId", "raceId", "year", "driverId", "lap", "milliseconds"
+    )
+
+
+CIRCUIT_LAP_RECORDS_SQL = """
+WITH l AS (SELECT DISTINCT l.raceId, l.driverId, l.lap, l.milliseconds, r.circuitId, r.year
+           FROM lap_times l JOIN races r ON r.raceId = l.raceId
+           WHERE l.milliseconds IS NOT NULL),
+     b AS (SELECT circuitId, MIN(milliseconds) AS best FROM l GROUP BY circuitId)
+SELECT l.circuitId, l.raceId, l.year, l.driverId, l.lap, l.milliseconds
+FROM l JOIN b ON b.circuitId = l.circuitId AND b.best = l.milliseconds
+"""
+
+
+def pit_stop_strategy(t) -> DataFrame:
+    """Per race and number of stops: how many drivers made that many pit
+    stops (distinct stop numbers per driver). Two partial aggregates, the
+    second over one row per (race, driver)."""
+    per_driver = (
+        t.pit_stops.select("raceId", "driverId", "stop")
+        .groupBy("raceId", "driverId")
+        .agg(F.count_distinct("stop").alias("stops"))
+    )
+    return per_driver.groupBy("raceId", "stops").agg(F.count(F.lit(1)).alias("drivers"))
+
+
+PIT_STOP_STRATEGY_SQL = """
+SELECT raceId, stops, COUNT(*) AS drivers
+FROM (SELECT raceId, driverId, COUNT(DISTINCT stop) AS stops FROM pit_stops GROUP BY raceId, driverId)
+GROUP BY raceId, stops
+"""

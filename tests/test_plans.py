@@ -18,7 +18,7 @@ READ_ONLY = [
     summaries.hat_tricks, summaries.grid_finish_correlation, summaries.teammate_head_to_head,
     timing.fastest_lap_per_race, timing.lap_time_summary, timing.laps_led, timing.pit_stop_summary,
     timing.fastest_pit_stops, timing.approx_lap_time_quantiles, timing.position_changes, timing.gap_to_leader,
-    timing.lap_time_consistency,
+    timing.lap_time_consistency, timing.qualifying_gap_to_pole, timing.circuit_lap_records, timing.pit_stop_strategy,
     quality.primary_key_violations, quality.foreign_key_violations, quality.type_violations,
     quality.qualifying_conflicts, quality.namesake_drivers, quality.coerce_result_numbers,
     profiles.describe_numeric, profiles.approx_describe_numeric, profiles.null_counts, profiles.null_patterns,
