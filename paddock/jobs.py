@@ -335,6 +335,10 @@ def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.teammate_head_to_head(_t(spark, data_dir))
 
 
+def constructor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.constructor_reliability(_t(spark, data_dir))
+
+
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.position_changes(_t(spark, data_dir))
 

@@ -407,3 +407,29 @@ SELECT driverId, COUNT(*) AS shared_results, SUM(faced) AS teammates_faced, SUM(
        SUM(beaten) * 1.0 / SUM(faced) AS beaten_share
 FROM p GROUP BY driverId
 """
+
+
+def constructor_reliability(t) -> DataFrame:
+    """Per constructor id and season: entries, entries classified at the
+    finish (a finishing position by the numeric rule) and the classified
+    share. Results count once per resultId and only where their race
+    exists; one partial aggregate per (team, season)."""
+    results = distinct_results(t.results, "raceId", "constructorId", "position")
+    seasonal = results.join(t.races.select("raceId", "year"), "raceId")
+    return (
+        seasonal.groupBy("constructorId", "year")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.count(number_int("position")).alias("classified"),
+        )
+        .withColumn("classified_share", F.col("classified") / F.col("entries"))
+    )
+
+
+CONSTRUCTOR_RELIABILITY_SQL = f"""
+SELECT r.constructorId, ra.year, COUNT(*) AS entries, COUNT({sql_whole('r.position')}) AS classified,
+       COUNT({sql_whole('r.position')}) * 1.0 / COUNT(*) AS classified_share
+FROM (SELECT DISTINCT resultId, raceId, constructorId, position FROM results) r
+JOIN races ra ON ra.raceId = r.raceId
+GROUP BY r.constructorId, ra.year
+"""
