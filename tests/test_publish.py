@@ -29,3 +29,11 @@ def test_records_keep_order_and_nulls(spark, sf01, tmp_path):
     dates = [r["date"] for r in lines]
     assert dates == sorted(dates, key=lambda d: (d is not None, d or ""))
     assert all(set(r) == {"date", "country", "name", "forename", "surname", "rank"} for r in lines)
+
+
+def test_jdbc_key_bounds(spark):
+    from paddock.sources.jdbc import key_bounds
+
+    df = spark.createDataFrame([(5,), (None,), (17,), (2,)], "id bigint")
+    assert key_bounds(df, "id") == (2, 17)
+    assert key_bounds(df.filter("id IS NULL"), "id") is None
