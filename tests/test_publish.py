@@ -37,3 +37,20 @@ def test_jdbc_key_bounds(spark):
     df = spark.createDataFrame([(5,), (None,), (17,), (2,)], "id bigint")
     assert key_bounds(df, "id") == (2, 17)
     assert key_bounds(df.filter("id IS NULL"), "id") is None
+
+
+def test_command_line_parameters():
+    import pytest
+
+    from paddock.__main__ import parse_params, plan_for
+    from paddock.plans import analytics
+
+    assert parse_params(["year=2023", "rank=-1", "name=Vantor Works"]) == {
+        "year": 2023,
+        "rank": -1,
+        "name": "Vantor Works",
+    }
+    with pytest.raises(ValueError):
+        parse_params(["year"])
+    assert plan_for("driver_points") is analytics.driver_points
+    assert plan_for("no_such_job") is None
