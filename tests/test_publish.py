@@ -54,3 +54,15 @@ def test_command_line_parameters():
         parse_params(["year"])
     assert plan_for("driver_points") is analytics.driver_points
     assert plan_for("no_such_job") is None
+
+
+def test_records_with_parameters(spark, sf01, tmp_path):
+    import pytest
+
+    t = RaceData(spark, sf01)
+    asked = {"results_by_year_rank": {"year": 2023, "rank": 2}}
+    report = {r[0]: r for r in rows_of(publish.publish_query_records(t, str(tmp_path / "p"), params=asked))}
+    assert report["results_by_year_rank"][2] == analytics.results_by_year_rank(t, 2023, 2).count()
+    assert report["driver_points"][2] == analytics.driver_points(t).count()
+    with pytest.raises(ValueError):
+        publish.publish_query_records(t, str(tmp_path / "q"), params={"no_such_question": {}})
