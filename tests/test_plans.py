@@ -78,3 +78,23 @@ def test_sizing_conf_scales_partitions():
     big = sizing_conf(100 * 1024**4)
     assert big["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
     assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+
+
+def test_added_queries_prune_their_scans(spark, sf01):
+    t = RaceData(spark, sf01)
+    plan = plan_of(timing.lap_time_consistency(t))
+    (laps,) = _scans(plan, "lap_times")
+    assert "ReadSchema: struct<raceId:bigint,driverId:bigint,lap:int,milliseconds:bigint>" in laps
+    (stops,) = _scans(plan, "pit_stops")
+    assert "ReadSchema: struct<raceId:bigint,driverId:bigint,lap:int>" in stops
+    qualis = _scans(plan_of(timing.qualifying_gap_to_pole(t)), "qualifying")
+    assert qualis and all(
+        "ReadSchema: struct<qualifyId:bigint,raceId:bigint,driverId:bigint,q1:string,q2:string,q3:string>" in s
+        or "ReadSchema: struct<raceId:bigint,q1:string,q2:string,q3:string>" in s
+        for s in qualis
+    )
+    scans = _scans(plan_of(summaries.teammate_head_to_head(t)), "results")
+    assert scans and all(
+        "ReadSchema: struct<resultId:bigint,raceId:bigint,driverId:bigint,constructorId:bigint,positionOrder:int>" in s
+        for s in scans
+    )
