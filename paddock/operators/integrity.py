@@ -41,11 +41,29 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
+
+
 def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key rows of ``batch`` whose key is already present in ``existing``
-    (a semi-join: each side is shuffled once, nothing is deduplicated)."""
+    (a semi-join: each side is shuffled once, nothing is deduplicated).
+
+    When the first key column is a whole number, the existing keys are first
+    limited to the batch's range of that column (one small aggregate over
+    the batch). A new batch usually covers a narrow range (new result ids,
+    new races), so the range filter reaches the existing table's Parquet
+    scan and row-group statistics skip most of it before anything is
+    shuffled. A batch without a value in that column cannot clash.
+    """
     keys = list(keys)
-    return batch.select(*keys).join(existing.select(*keys), keys, "left_semi")
+    first = keys[0]
+    candidates = existing.select(*keys)
+    if dict(batch.dtypes).get(first) in WHOLE_NUMBER_TYPES:
+        low, high = batch.agg(F.min(first), F.max(first)).first()
+        if low is None:
+            return batch.select(*keys).limit(0)
+        candidates = candidates.filter(F.col(first).between(low, high))
+    return batch.select(*keys).join(candidates, keys, "left_semi")
 
 
 def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

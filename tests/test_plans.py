@@ -98,3 +98,20 @@ def test_added_queries_prune_their_scans(spark, sf01):
         "ReadSchema: struct<resultId:bigint,raceId:bigint,driverId:bigint,constructorId:bigint,positionOrder:int>" in s
         for s in scans
     )
+
+
+def test_clash_check_prunes_the_loaded_table(spark, tmp_path):
+    from paddock.operators.integrity import clashing_keys
+
+    loaded = spark.range(0, 1000).selectExpr("id AS resultId", "id % 7 AS v")
+    loaded.write.parquet(str(tmp_path / "loaded"))
+    existing = spark.read.parquet(str(tmp_path / "loaded"))
+    batch = spark.createDataFrame([(998, 1), (1500, 2), (None, 3)], "resultId bigint, v bigint")
+    clashes = clashing_keys(batch, existing, ["resultId"])
+    assert [r[0] for r in clashes.collect()] == [998]
+    scans = [line for line in plan_of(clashes).splitlines() if "FileScan parquet" in line]
+    assert scans and all(
+        "GreaterThanOrEqual(resultId,998)" in scan and "LessThanOrEqual(resultId,1500)" in scan for scan in scans
+    )
+    nothing = spark.createDataFrame([(None, 3)], "resultId bigint, v bigint")
+    assert clashing_keys(nothing, existing, ["resultId"]).collect() == []
