@@ -44,7 +44,7 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
-def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str], bound: bool = True) -> DataFrame:
     """Key rows of ``batch`` whose key is already present in ``existing``
     (a semi-join: each side is shuffled once, nothing is deduplicated).
 
@@ -53,12 +53,14 @@ def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) ->
     the batch). A new batch usually covers a narrow range (new result ids,
     new races), so the range filter reaches the existing table's Parquet
     scan and row-group statistics skip most of it before anything is
-    shuffled. A batch without a value in that column cannot clash.
+    shuffled. A batch without a value in that column cannot clash. Pass
+    ``bound=False`` when ``existing`` is known to be empty, to skip the
+    aggregate.
     """
     keys = list(keys)
     first = keys[0]
     candidates = existing.select(*keys)
-    if dict(batch.dtypes).get(first) in WHOLE_NUMBER_TYPES:
+    if bound and dict(batch.dtypes).get(first) in WHOLE_NUMBER_TYPES:
         low, high = batch.agg(F.min(first), F.max(first)).first()
         if low is None:
             return batch.select(*keys).limit(0)

@@ -52,6 +52,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._state(name) is not None
 
+    def has_data(self, name: str) -> bool:
+        """Whether the table's latest commit names any data folder (read from
+        the commit log, without a Spark job)."""
+        state = self._state(name)
+        return bool(state and state["parts"])
+
     def _commit(self, name: str, parts: list[dict], schema: T.StructType, expected: int | None) -> None:
         version = 0 if expected is None else expected + 1
         body = json.dumps({"parts": parts, "schema": schema.json()})
