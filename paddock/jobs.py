@@ -327,6 +327,10 @@ def hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.hat_tricks(_t(spark, data_dir))
 
 
+def grand_slams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.grand_slams(_t(spark, data_dir))
+
+
 def grid_finish_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.grid_finish_correlation(_t(spark, data_dir))
 

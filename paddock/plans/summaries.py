@@ -294,19 +294,31 @@ def hat_tricks(t) -> DataFrame:
     semi-join keeps a race once however often qualifying lists it. Names are
     attached after counting.
     """
+    return _count_per_driver(t, _hat_trick_races(t), "hat_tricks")
+
+
+def _hat_trick_races(t) -> DataFrame:
+    """Distinct (race, driver) pairs with a pole and a result that is both a
+    win and the fastest lap."""
     poles = t.qualifying.filter(F.col("position") == 1).select("raceId", "driverId")
     doubles = (
         t.results.filter(is_number_win("position") & (number_int("rank") == F.lit(1)))
         .select("raceId", "driverId")
         .distinct()
     )
-    races = doubles.join(poles, ["raceId", "driverId"], "left_semi").join(t.races.select("raceId", "year"), "raceId", "left")
-    counted = races.groupBy("driverId").agg(
-        F.count(F.lit(1)).alias("hat_tricks"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    return doubles.join(poles, ["raceId", "driverId"], "left_semi")
+
+
+def _count_per_driver(t, races: DataFrame, label: str) -> DataFrame:
+    """Count (race, driver) pairs per driver, with the first and last season
+    and the driver's names attached after counting."""
+    seasons = races.join(t.races.select("raceId", "year"), "raceId", "left")
+    counted = seasons.groupBy("driverId").agg(
+        F.count(F.lit(1)).alias(label), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
     names = t.drivers.select("driverId", "forename", "surname")
     return counted.join(names, "driverId", "left").select(
-        "driverId", "forename", "surname", "hat_tricks", "first_year", "last_year"
+        "driverId", "forename", "surname", label, "first_year", "last_year"
     )
 
 
@@ -433,3 +445,45 @@ FROM (SELECT DISTINCT resultId, raceId, constructorId, position FROM results) r
 JOIN races ra ON ra.raceId = r.raceId
 GROUP BY r.constructorId, ra.year
 """
+
+
+def grand_slams(t) -> DataFrame:
+    """Per driver with at least one: hat-trick races (pole, win and fastest
+    lap) in which the driver also led every lap the lap timing records for
+    them (running position 1 on each distinct lap, at least one lap), with
+    the first and last season.
+
+    The hat-trick pairs are at most one per race, so the lap table is
+    semi-joined against them first (a broadcast of a small side, chosen at
+    run time) and only those drivers' laps are reduced and counted.
+    """
+    slams = _hat_trick_races(t)
+    laps = (
+        t.lap_times.select("raceId", "driverId", "lap", "position")
+        .join(slams, ["raceId", "driverId"], "left_semi")
+        .distinct()
+    )
+    led_all = (
+        laps.groupBy("raceId", "driverId")
+        .agg(F.count(F.lit(1)).alias("laps"), F.count_if(F.col("position") == 1).alias("led"))
+        .filter(F.col("laps") == F.col("led"))
+        .select("raceId", "driverId")
+    )
+    return _count_per_driver(t, led_all, "grand_slams")
+
+
+GRAND_SLAMS_SQL = f"""
+WITH d AS (SELECT DISTINCT raceId, driverId FROM results
+           WHERE {sql_is_win('position')} AND {sql_whole('rank')} = 1),
+     h AS (SELECT d.raceId, d.driverId FROM d
+           WHERE EXISTS (SELECT 1 FROM qualifying q
+                         WHERE q.raceId = d.raceId AND q.driverId = d.driverId AND q.position = 1)),
+     l AS (SELECT DISTINCT l.raceId, l.driverId, l.lap, l.position
+           FROM lap_times l JOIN h ON h.raceId = l.raceId AND h.driverId = l.driverId),
+     f AS (SELECT raceId, driverId FROM l GROUP BY raceId, driverId
+           HAVING COUNT(*) = COUNT(*) FILTER (WHERE position = 1))
+SELECT f.driverId, dr.forename, dr.surname, COUNT(*) AS grand_slams, MIN(r.year) AS first_year, MAX(r.year) AS last_year
+FROM f LEFT JOIN races r ON r.raceId = f.raceId
+LEFT JOIN drivers dr ON dr.driverId = f.driverId
+GROUP BY f.driverId, dr.forename, dr.surname
+"""

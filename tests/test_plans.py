@@ -16,7 +16,7 @@ READ_ONLY = [
     summaries.retirements_by_status, summaries.circuit_winners, summaries.grid_vs_finish,
     summaries.approx_distinct_drivers_per_season, summaries.season_calendar, summaries.pole_conversion,
     summaries.hat_tricks, summaries.grid_finish_correlation, summaries.teammate_head_to_head,
-    summaries.constructor_reliability,
+    summaries.constructor_reliability, summaries.grand_slams,
     timing.fastest_lap_per_race, timing.lap_time_summary, timing.laps_led, timing.pit_stop_summary,
     timing.fastest_pit_stops, timing.approx_lap_time_quantiles, timing.position_changes, timing.gap_to_leader,
     timing.lap_time_consistency, timing.qualifying_gap_to_pole, timing.circuit_lap_records, timing.pit_stop_strategy,
