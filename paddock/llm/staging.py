@@ -1,0 +1,19 @@
+"""Intermediate tables kept in the shared folder.
+
+A table that several later steps read is written once as Parquet under the
+session's ``spark.checkpoint.dir``. Losing an executor then costs a re-read,
+not a recomputation, and the plan behind the table is cut.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from paddock.session import run_dir
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back."""
+    path = f"{run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
