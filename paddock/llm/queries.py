@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import line_dedup, mixing, repeats, simhash
+from paddock.llm import line_dedup, mixing, nearest, pieces, quality_model, quality_rules, repeats, simhash
 from paddock.llm import private_data as private_data_finder
 
 
@@ -58,3 +58,30 @@ def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in private_data_finder.BASE]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("private")).alias("spans"))
+
+
+def quality_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts, distances to the languages' profiles, and the verdict on each document."""
+    return quality_rules.with_quality_rules(_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's best piece ids, the runner-up, and whether the ids give the text
+    back."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = pieces.encoded(docs, pieces.read_model(spark)).drop("text")
+    return found.withColumn("n_pieces", F.size("ids").cast("long"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A learned quality score for each document; a third is held out from learning."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality_model.train(docs, _table(spark, sf_dir, "labels"))
+    scored = quality_model.with_quality_score(docs, model)
+    return scored.select("doc_id", quality_model.held_out("doc_id").alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
