@@ -107,6 +107,19 @@ def fit_router(vectors: np.ndarray, n_parts: int) -> Router:
     return Router(weights)
 
 
+def parts_needed(router: Router, vectors: np.ndarray, k: int, recall: float) -> int:
+    """How many of the likeliest parts hold this share of the ``k`` nearest others, on
+    average over the sample itself."""
+    n_parts = router.weights.shape[1]
+    if n_parts == 1 or len(vectors) < 2:
+        return 1
+    order = router.parts(vectors)
+    place = np.argsort(order, axis=1)  # when each part's turn comes
+    turns = np.take_along_axis(place, order[neighbour_graph(vectors, k), 0], 1)
+    shares = np.bincount(turns.ravel(), minlength=n_parts).cumsum() / turns.size
+    return min(n_parts, int(np.searchsorted(shares, recall)) + 1)
+
+
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """All inner products, each summed component by component."""
     total = np.zeros((len(queries), len(vectors)))
@@ -135,14 +148,15 @@ def _scored(rows: pd.DataFrame, k: int) -> pd.DataFrame:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
-    part_size: int = 2000, most_parts: int = 256, probes: float = 0.25, sample: int = 8192,
+    part_size: int = 2000, most_parts: int = 256, recall: float = 0.95, sample: int = 8192,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query.
 
     ``queries`` has the same columns as ``vectors``; a query is not its own neighbour. The
     index has a part for each ``part_size`` vectors, ``most_parts`` at the most, and is
-    fitted on up to ``sample`` vectors; every vector is filed. A query searches this share
-    (``probes``) of the parts, at least four, and more until they hold ``k`` others.
+    fitted on up to ``sample`` vectors; every vector is filed. A query searches as many
+    parts as the sample needs for this ``recall``, and more until they hold ``k`` others.
+    Where vectors form groups that is a few; where they lie evenly, it is most of them.
 
     Rows take no part if their id is missing, or if the vector is missing, empty, all
     zeros, holds a missing or non-finite component, or differs in length from most. Rows
@@ -165,8 +179,9 @@ def nearest(
     kept = settled(kept.drop("copy"), "vectors")
     n_parts = max(1, min(most_parts, kept.count() // part_size))
     rows = kept.orderBy(F.xxhash64("vec_id", "vector")).limit(sample).collect()
-    router = fit_router(np.array([row["vector"] for row in rows]).reshape(len(rows), -1), n_parts)
-    n_parts = router.weights.shape[1]
+    fitted = np.array([row["vector"] for row in rows]).reshape(len(rows), -1)
+    router = fit_router(fitted, n_parts)
+    n_parts, wanted = router.weights.shape[1], parts_needed(router, fitted, k, recall)
     shared = spark.sparkContext.broadcast(router)
 
     @F.pandas_udf("array<int>")
@@ -177,7 +192,6 @@ def nearest(
 
     filed = settled(kept.withColumn("part", F.get(likeliest("vector"), F.lit(0))), "filed")
     sizes = {row["part"]: row["count"] for row in filed.groupBy("part").count().collect()}
-    wanted = max(4, round(probes * n_parts))
 
     @F.pandas_udf("array<int>")
     def searched(orders: pd.Series) -> pd.Series:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import line_dedup, mixing, nearest, pieces, quality_model, quality_rules, repeats, simhash
+from paddock.llm import licenses, line_dedup, mixing, nearest, pieces, quality_model, quality_rules, repeats, simhash
 from paddock.llm import private_data as private_data_finder
 
 
@@ -85,3 +85,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth one."""
     vectors = _table(spark, sf_dir, "embeddings")
     return nearest.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names, if any."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = licenses.license_notices(docs, licenses.template_table(spark))
+    named = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("license", "held"))).alias("licenses"))
+    ids = docs.select("doc_id").alias("ids")
+    joined = ids.join(named.alias("named"), F.col("ids.doc_id").eqNullSafe(F.col("named.doc_id")), "left")
+    return joined.select("ids.doc_id", F.greatest(F.size("licenses"), F.lit(0)).cast("long").alias("n_licenses"), "licenses")
