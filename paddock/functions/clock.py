@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+CLOCK_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def _part(text: Column, group: int) -> Column:

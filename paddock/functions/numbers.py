@@ -13,11 +13,11 @@ from paddock.schemas import MARKER
 
 # A decimal numeral: optional sign, digits, optional fraction. No exponent, no
 # NaN or Infinity, no type suffix such as "3d".
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer numeral: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Whole-number form of a decimal numeral: the fraction, if any, is all zeros.
-_WHOLE_PATTERN = r"^([+-]?[0-9]+)(\.0+)?$"
+_WHOLE_PATTERN = r"^([+-]?[0-9]+)(\.0+)?\z"
 
 
 def _as_column(value: Column | str) -> Column:

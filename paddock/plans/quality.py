@@ -79,32 +79,36 @@ FROM results
 """
 
 
-def sentinel_casts(strict: bool = False) -> tuple[Column, Column]:
-    """Warehouse cast of a result's finish position and fastest-lap speed,
-    as ``finish_position`` and ``fastest_lap_speed`` columns.
-
-    The marker becomes null. Lenient: any other text that does not cast
-    becomes null. Strict: such a value fails the job; the check runs inside
-    the same scan (``raise_error``), so a failing job produces no rows.
-    """
-    position = lenient_int("position")
-    speed = lenient_double("fastestLapSpeed")
-    if strict:
-        position = F.when(is_castable_or_missing("position", position), position).otherwise(
-            F.raise_error(F.concat(F.lit("finish position does not cast: "), F.col("position")))
-        )
-        speed = F.when(is_castable_or_missing("fastestLapSpeed", speed), speed).otherwise(
-            F.raise_error(F.concat(F.lit("fastest lap speed does not cast: "), F.col("fastestLapSpeed")))
-        )
+def sentinel_casts() -> tuple[Column, Column]:
+    """Warehouse cast of a result's finish position and fastest-lap speed, as
+    ``finish_position`` and ``fastest_lap_speed`` columns. The marker and any other text
+    that does not cast become null."""
     return (
-        position.cast("int").alias("finish_position"),
-        speed.cast("double").alias("fastest_lap_speed"),
+        lenient_int("position").cast("int").alias("finish_position"),
+        lenient_double("fastestLapSpeed").cast("double").alias("fastest_lap_speed"),
     )
 
 
+def sentinels_cast(where: Column) -> Column:
+    """A row filter that keeps every row, and fails the job at a finish position or
+    fastest-lap speed that is present but does not cast.
+
+    As a filter it also runs when only rows are counted. ``where`` is named in the error;
+    made from columns of a joined table, it holds the check back until after the join.
+    """
+
+    def passes(column: str, cast: Column, what: str) -> Column:
+        message = F.concat(F.lit(f"{what} does not cast: "), F.col(column), F.lit(" in "), where)
+        return F.when(is_castable_or_missing(column, cast), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+
+    position = passes("position", lenient_int("position"), "finish position")
+    return position & passes("fastestLapSpeed", lenient_double("fastestLapSpeed"), "fastest lap speed")
+
+
 def cast_sentinel(results: DataFrame, strict: bool = False) -> DataFrame:
-    """``resultId`` with the warehouse casts (see ``sentinel_casts``)."""
-    return results.select("resultId", *sentinel_casts(strict))
+    """``resultId`` with the warehouse casts; ``strict`` fails on text that does not cast."""
+    checked = results.filter(sentinels_cast(F.concat(F.lit("result "), F.col("resultId").cast("string")))) if strict else results
+    return checked.select("resultId", *sentinel_casts())
 
 
 def cast_sentinel_lenient(t) -> DataFrame:

@@ -8,7 +8,7 @@ name joins keeps every join after the first at one row per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import to_date_strict
@@ -150,7 +150,7 @@ def retirements_by_status(t) -> DataFrame:
     results = distinct_results(t.results, "raceId", "statusId").join(t.races.select("raceId", "year"), "raceId")
     counts = results.groupBy("year", "statusId").agg(F.count(F.lit(1)).alias("results"))
     season = Window.partitionBy("year")
-    status = F.broadcast(t.status_codes.select("statusId", "status"))
+    status = t.status_codes.select("statusId", "status")
     return counts.join(status, "statusId", "left").select(
         "year",
         "statusId",
@@ -259,27 +259,25 @@ def pole_conversion(t) -> DataFrame:
     """Per driver id with at least one pole: races started from pole, how
     many of those the driver won, and the share converted.
 
-    A pole is a race where the driver has a qualifying row in first place;
-    a win from pole is such a race where one of the driver's results is first
-    by the numeric rule. Both are reduced to distinct (race, driver) pairs
-    before the join, so repeated rows never inflate either side.
+    A race starts from pole where one of the driver's results has grid slot 1; it is won
+    from there if such a result is first by the numeric rule. Qualifying places don't
+    count, since penalties move drivers on the grid. Repeated rows collapse into one row
+    per race and driver.
     """
-    poles = t.qualifying.filter(F.col("position") == 1).select("raceId", "driverId").distinct()
-    wins = t.results.filter(is_number_win("position")).select("raceId", "driverId").distinct()
-    joined = poles.join(wins.withColumn("won", F.lit(1)), ["raceId", "driverId"], "left")
-    return joined.groupBy("driverId").agg(
+    started = t.results.filter(F.col("grid") == 1).groupBy("raceId", "driverId")
+    races = started.agg(F.max(is_number_win("position")).alias("won"))
+    return races.groupBy("driverId").agg(
         F.count(F.lit(1)).alias("poles"),
-        F.count("won").alias("wins_from_pole"),
+        F.count_if("won").alias("wins_from_pole"),
     ).withColumn("conversion", F.col("wins_from_pole") / F.col("poles"))
 
 
 POLE_CONVERSION_SQL = f"""
-WITH p AS (SELECT DISTINCT raceId, driverId FROM qualifying WHERE position = 1),
-     w AS (SELECT DISTINCT raceId, driverId FROM results WHERE {sql_is_win('position')})
-SELECT p.driverId, COUNT(*) AS poles, COUNT(w.raceId) AS wins_from_pole,
-       COUNT(w.raceId) * 1.0 / COUNT(*) AS conversion
-FROM p LEFT JOIN w ON w.raceId = p.raceId AND w.driverId = p.driverId
-GROUP BY p.driverId
+WITH p AS (SELECT raceId, driverId, bool_or(coalesce({sql_is_win('position')}, false)) AS won
+           FROM results WHERE grid = 1 GROUP BY raceId, driverId)
+SELECT driverId, COUNT(*) AS poles, COUNT(*) FILTER (WHERE won) AS wins_from_pole,
+       COUNT(*) FILTER (WHERE won) * 1.0 / COUNT(*) AS conversion
+FROM p GROUP BY driverId
 """
 
 
@@ -288,25 +286,17 @@ def hat_tricks(t) -> DataFrame:
     won, and set the fastest lap in (fastest-lap rank 1) with that same
     result, and the first and last season it happened.
 
-    Only results that are both a win and a fastest lap by the numeric rule
-    pass the filter, so the large table shrinks to about one row per race
-    before any shuffle; poles are distinct (race, driver) pairs, and the
-    semi-join keeps a race once however often qualifying lists it. Names are
-    attached after counting.
+    One filter on a result's grid slot, place and fastest-lap rank leaves about one row
+    per race before any shuffle. Names are attached after counting.
     """
     return _count_per_driver(t, _hat_trick_races(t), "hat_tricks")
 
 
 def _hat_trick_races(t) -> DataFrame:
-    """Distinct (race, driver) pairs with a pole and a result that is both a
-    win and the fastest lap."""
-    poles = t.qualifying.filter(F.col("position") == 1).select("raceId", "driverId")
-    doubles = (
-        t.results.filter(is_number_win("position") & (number_int("rank") == F.lit(1)))
-        .select("raceId", "driverId")
-        .distinct()
-    )
-    return doubles.join(poles, ["raceId", "driverId"], "left_semi")
+    """Distinct (race, driver) pairs with a result that started from grid slot 1, won, and
+    set the fastest lap."""
+    tricks = (F.col("grid") == 1) & is_number_win("position") & (number_int("rank") == F.lit(1))
+    return t.results.filter(tricks).select("raceId", "driverId").distinct()
 
 
 def _count_per_driver(t, races: DataFrame, label: str) -> DataFrame:
@@ -324,10 +314,8 @@ def _count_per_driver(t, races: DataFrame, label: str) -> DataFrame:
 
 HAT_TRICKS_SQL = f"""
 WITH d AS (SELECT DISTINCT raceId, driverId FROM results
-           WHERE {sql_is_win('position')} AND {sql_whole('rank')} = 1),
-     h AS (SELECT d.raceId, d.driverId FROM d
-           WHERE EXISTS (SELECT 1 FROM qualifying q
-                         WHERE q.raceId = d.raceId AND q.driverId = d.driverId AND q.position = 1))
+           WHERE grid = 1 AND {sql_is_win('position')} AND {sql_whole('rank')} = 1),
+     h AS (SELECT raceId, driverId FROM d)
 SELECT h.driverId, dr.forename, dr.surname, COUNT(*) AS hat_tricks, MIN(r.year) AS first_year, MAX(r.year) AS last_year
 FROM h LEFT JOIN races r ON r.raceId = h.raceId
 LEFT JOIN drivers dr ON dr.driverId = h.driverId
@@ -376,27 +364,20 @@ def teammate_head_to_head(t) -> DataFrame:
     finished ahead of (a larger finishing order; ties beat nobody) and the
     share of those duels won.
 
-    No pairs are formed. Results are reduced to a histogram of finishing
-    places per (race, team); a running sum over that histogram, ordered by
-    place, gives each place the number of team results behind it. The
-    window holds one row per distinct place of a team in one race, so it is
-    bounded by the field of a race however many rows a team or race holds.
-    Each result then joins its own place and the counts are summed per
-    driver with map-side partial aggregation.
+    No pairs are formed: windows over a team's entries in one race count the results in
+    all and those further back. A driver's own other results in that race are taken off
+    both counts, since nobody is their own team-mate.
     """
     results = distinct_results(t.results, "raceId", "constructorId", "driverId", "positionOrder")
-    team = ["raceId", "constructorId"]
-    places = results.groupBy(*team, "positionOrder").agg(F.count(F.lit(1)).alias("at_place"))
-    behind = Window.partitionBy(*team).orderBy(F.desc("positionOrder")).rowsBetween(Window.unboundedPreceding, -1)
-    places = places.select(
-        *team,
-        "positionOrder",
-        F.sum("at_place").over(Window.partitionBy(*team)).alias("entries"),
-        F.coalesce(F.sum("at_place").over(behind), F.lit(0)).alias("behind"),
-    )
-    duels = results.join(places, [*team, "positionOrder"]).select(
-        "driverId", (F.col("entries") - 1).alias("faced"), F.col("behind").alias("beaten")
-    ).filter(F.col("faced") > 0)
+    team, own = ["raceId", "constructorId"], ["raceId", "constructorId", "driverId"]
+
+    def others(frame) -> Column:
+        return F.count(F.lit(1)).over(frame(Window.partitionBy(*team))) - F.count(F.lit(1)).over(frame(Window.partitionBy(*own)))
+
+    def behind(window):
+        return window.orderBy(F.desc("positionOrder")).rangeBetween(Window.unboundedPreceding, -1)
+
+    duels = results.select("driverId", others(lambda window: window).alias("faced"), others(behind).alias("beaten")).filter("faced > 0")
     return (
         duels.groupBy("driverId")
         .agg(
@@ -413,7 +394,7 @@ WITH r AS (SELECT DISTINCT resultId, raceId, constructorId, driverId, positionOr
      p AS (SELECT a.resultId, a.driverId, COUNT(*) AS faced,
                   COUNT(*) FILTER (WHERE b.positionOrder > a.positionOrder) AS beaten
            FROM r a JOIN r b
-             ON b.raceId = a.raceId AND b.constructorId = a.constructorId AND b.resultId <> a.resultId
+             ON b.raceId = a.raceId AND b.constructorId = a.constructorId AND b.driverId <> a.driverId
            GROUP BY a.resultId, a.driverId)
 SELECT driverId, COUNT(*) AS shared_results, SUM(faced) AS teammates_faced, SUM(beaten) AS teammates_beaten,
        SUM(beaten) * 1.0 / SUM(faced) AS beaten_share
@@ -474,10 +455,8 @@ def grand_slams(t) -> DataFrame:
 
 GRAND_SLAMS_SQL = f"""
 WITH d AS (SELECT DISTINCT raceId, driverId FROM results
-           WHERE {sql_is_win('position')} AND {sql_whole('rank')} = 1),
-     h AS (SELECT d.raceId, d.driverId FROM d
-           WHERE EXISTS (SELECT 1 FROM qualifying q
-                         WHERE q.raceId = d.raceId AND q.driverId = d.driverId AND q.position = 1)),
+           WHERE grid = 1 AND {sql_is_win('position')} AND {sql_whole('rank')} = 1),
+     h AS (SELECT raceId, driverId FROM d),
      l AS (SELECT DISTINCT l.raceId, l.driverId, l.lap, l.position
            FROM lap_times l JOIN h ON h.raceId = l.raceId AND h.driverId = l.driverId),
      f AS (SELECT raceId, driverId FROM l GROUP BY raceId, driverId

@@ -199,13 +199,14 @@ def gap_to_leader(t) -> DataFrame:
     and the gap to the fastest cumulative time on the same lap of the race.
 
     Laps are reduced once per lap key; the running sum is a window keyed by
-    (race, driver) and ordered by lap (a lap without a time adds nothing);
+    (race, driver) and ordered by lap. After a lap that is missing or has no
+    time, a driver's race time is unknown: it is null, and doesn't count for the leader;
     the leader's time per (race, lap) is a partial aggregate joined back on
     (race, lap), so no window spans a whole race.
     """
     laps = distinct_laps(t.lap_times, "milliseconds")
     so_far = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
-    running = laps.withColumn("elapsed_ms", F.sum("milliseconds").over(so_far))
+    running = laps.withColumn("elapsed_ms", F.when(F.count("milliseconds").over(so_far) == F.col("lap"), F.sum("milliseconds").over(so_far)))
     leader = running.groupBy("raceId", "lap").agg(F.min("elapsed_ms").alias("leader_ms"))
     return running.join(leader, ["raceId", "lap"]).select(
         "raceId",
@@ -219,9 +220,8 @@ def gap_to_leader(t) -> DataFrame:
 GAP_TO_LEADER_SQL = """
 WITH l AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times),
      r AS (SELECT raceId, driverId, lap,
-                  SUM(milliseconds) OVER (PARTITION BY raceId, driverId ORDER BY lap
-                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS elapsed_ms
-           FROM l)
+                  CASE WHEN COUNT(milliseconds) OVER w = lap THEN SUM(milliseconds) OVER w END AS elapsed_ms
+           FROM l WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT r.raceId, r.driverId, r.lap, r.elapsed_ms, r.elapsed_ms - m.leader_ms AS gap_ms
 FROM r JOIN (SELECT raceId, lap, MIN(elapsed_ms) AS leader_ms FROM r GROUP BY raceId, lap) m
   ON m.raceId = r.raceId AND m.lap = r.lap
@@ -277,19 +277,22 @@ GROUP BY raceId, driverId
 
 def qualifying_gap_to_pole(t) -> DataFrame:
     """Per qualifying entry with a valid session time: its best time over
-    the three sessions, the race's pole time (the best of all entries) and
-    the gap to it, in milliseconds and as a percentage of the pole time.
+    the three sessions, the race's pole time and the gap to it, in milliseconds and as a
+    percentage of the pole time. The pole time is that of the entry in first place, from
+    its last session with a valid time; it may be slower than an earlier session's best.
+    Without such an entry, pole time and gap are null.
 
     Session times are clock texts (``1:25.747``); anything else counts as
     no time. The pole time is a partial aggregate per race (one row per
     race), joined back on the race.
     """
     best = F.least(clock_ms("q1"), clock_ms("q2"), clock_ms("q3"))
+    decisive = F.coalesce(clock_ms("q3"), clock_ms("q2"), clock_ms("q1"))
     entries = t.qualifying.select("qualifyId", "raceId", "driverId", best.alias("best_ms")).filter(
         F.col("best_ms").isNotNull()
     )
-    poles = entries.groupBy("raceId").agg(F.min("best_ms").alias("pole_ms"))
-    return entries.join(poles, "raceId").select(
+    poles = t.qualifying.filter(F.col("position") == 1).groupBy("raceId").agg(F.min(decisive).alias("pole_ms"))
+    return entries.join(poles, "raceId", "left").select(
         "qualifyId",
         "raceId",
         "driverId",
@@ -305,10 +308,11 @@ WITH e AS (SELECT qualifyId, raceId, driverId,
                   least({sql_clock_ms('q1')}, {sql_clock_ms('q2')}, {sql_clock_ms('q3')}) AS best_ms
            FROM qualifying),
      e2 AS (SELECT * FROM e WHERE best_ms IS NOT NULL),
-     p AS (SELECT raceId, MIN(best_ms) AS pole_ms FROM e2 GROUP BY raceId)
+     p AS (SELECT raceId, MIN(coalesce({sql_clock_ms('q3')}, {sql_clock_ms('q2')}, {sql_clock_ms('q1')})) AS pole_ms
+           FROM qualifying WHERE position = 1 GROUP BY raceId)
 SELECT e2.qualifyId, e2.raceId, e2.driverId, e2.best_ms, p.pole_ms, e2.best_ms - p.pole_ms AS gap_ms,
        100.0 * (e2.best_ms - p.pole_ms) / p.pole_ms AS gap_pct
-FROM e2 JOIN p ON p.raceId = e2.raceId
+FROM e2 LEFT JOIN p ON p.raceId = e2.raceId
 """
 
 

@@ -34,9 +34,6 @@ DEFAULT_CONF = {
 # Bytes per task the sizing aims at: file splits read this much, and adaptive
 # execution merges small shuffle partitions up to it.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Upper bound on shuffle partitions: map-output bookkeeping grows with
-# map tasks x reduce partitions, so beyond this larger partitions are cheaper.
-MAX_SHUFFLE_PARTITIONS = 60000
 
 
 def sizing_conf(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
@@ -49,7 +46,7 @@ def sizing_conf(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES)
     out smaller and splits skewed ones, but it never splits an oversized
     partition up front, so the count must be large enough from the start.
     """
-    partitions = max(1, min(MAX_SHUFFLE_PARTITIONS, -(-shuffle_bytes // target_bytes)))
+    partitions = max(1, -(-shuffle_bytes // target_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_bytes),

@@ -37,8 +37,8 @@ CSV_READ_OPTIONS = {
 PANDAS_INDEX_COLUMN = "Unnamed: 0"
 
 # Integer and decimal forms for type inference; anything else is text.
-INFER_INTEGER = r"^[+-]?[0-9]+$"
-INFER_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INFER_INTEGER = r"^[+-]?[0-9]+\z"
+INFER_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def with_row_ordinal(df: DataFrame, name: str = "_ordinal") -> tuple[DataFrame, int]:

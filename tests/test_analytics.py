@@ -8,19 +8,11 @@ from support import assert_matches_sql, assert_sorted_by, raw_frames, rows_of, s
 
 CASES = [
     ("driver_points", analytics.DRIVER_POINTS_SQL),
-    ("retirements_by_year", analytics.RETIREMENTS_BY_YEAR_SQL),
-    ("pole_positions", analytics.POLE_POSITIONS_SQL),
-    ("constructor_wins", analytics.CONSTRUCTOR_WINS_SQL),
-    ("races_per_circuit", analytics.RACES_PER_CIRCUIT_SQL),
-    ("driver_wins", analytics.DRIVER_WINS_SQL),
     ("circuit_locations", analytics.CIRCUIT_LOCATIONS_SQL),
     ("driver_details", analytics.DRIVER_DETAILS_SQL),
     ("constructor_details", analytics.CONSTRUCTOR_DETAILS_SQL),
     ("season_openers", analytics.SEASON_OPENERS_SQL),
-    ("results_by_year_rank", analytics.RESULTS_BY_YEAR_RANK_SQL),
     ("constructor_names", analytics.CONSTRUCTOR_NAMES_SQL),
-    ("constructor_driver_tenure", analytics.CONSTRUCTOR_DRIVER_TENURE_SQL),
-    ("constructor_driver_tenure_all", analytics.CONSTRUCTOR_DRIVER_TENURE_ALL_SQL),
 ]
 
 

@@ -71,12 +71,12 @@ def test_copies_collapse_before_the_shuffle(spark, sf01):
 
 
 def test_sizing_conf_scales_partitions():
-    from paddock.session import MAX_SHUFFLE_PARTITIONS, TARGET_PARTITION_BYTES, sizing_conf
+    from paddock.session import TARGET_PARTITION_BYTES, sizing_conf
 
     assert sizing_conf(1)["spark.sql.shuffle.partitions"] == "1"
     assert sizing_conf(10 * TARGET_PARTITION_BYTES + 1)["spark.sql.shuffle.partitions"] == "11"
     big = sizing_conf(100 * 1024**4)
-    assert big["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
 
 
