@@ -179,7 +179,7 @@ def nearest(
     kept = settled(kept.drop("copy"), "vectors")
     n_parts = max(1, min(most_parts, kept.count() // part_size))
     rows = kept.orderBy(F.xxhash64("vec_id", "vector")).limit(sample).collect()
-    fitted = np.array([row["vector"] for row in rows]).reshape(len(rows), -1)
+    fitted = np.array([row["vector"] for row in rows]).reshape(len(rows), length)
     router = fit_router(fitted, n_parts)
     n_parts, wanted = router.weights.shape[1], parts_needed(router, fitted, k, recall)
     shared = spark.sparkContext.broadcast(router)
