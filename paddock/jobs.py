@@ -7,11 +7,16 @@ Jobs fix the parameters their question is asked with; the functions they call
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, profiles, publish, quality, stages, summaries, timing, warehouse
+from paddock.plans import analytics, profiles, publish, quality, quarantine, seasons, stages, summaries, timing, warehouse
+from paddock.schemas import LOAD_ORDER
 from paddock.session import run_dir
 from paddock.sources.raw import RaceData
+from paddock.sources.tables import TableStore
 from paddock.streaming import race_feed
 
 
@@ -19,246 +24,91 @@ def _t(spark: SparkSession, data_dir: str) -> RaceData:
     return RaceData(spark, data_dir)
 
 
-# Analytical questions
-
-
-def driver_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.driver_points(_t(spark, data_dir))
-
-
-def retirements_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.retirements_by_year(_t(spark, data_dir))
-
-
-def pole_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.pole_positions(_t(spark, data_dir))
-
-
-def constructor_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.constructor_wins(_t(spark, data_dir))
-
-
-def races_per_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.races_per_circuit(_t(spark, data_dir))
-
-
-def driver_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.driver_wins(_t(spark, data_dir))
-
-
-def circuit_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.circuit_locations(_t(spark, data_dir))
-
+def _on_tables(plan: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that asks ``plan`` its default question of a folder's tables."""
 
-def driver_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.driver_details(_t(spark, data_dir))
+    @functools.wraps(plan)
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return plan(RaceData(spark, data_dir))
 
+    return job
 
-def constructor_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.constructor_details(_t(spark, data_dir))
-
-
-def season_openers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.season_openers(_t(spark, data_dir))
-
-
-def results_by_year_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.results_by_year_rank(_t(spark, data_dir))
-
-
-def constructor_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.constructor_names(_t(spark, data_dir))
-
-
-def constructor_driver_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.constructor_driver_tenure(_t(spark, data_dir))
-
-
-def constructor_driver_tenure_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.constructor_driver_tenure_all(_t(spark, data_dir))
+# Analytical questions
 
+driver_points = _on_tables(analytics.driver_points)
+retirements_by_year = _on_tables(analytics.retirements_by_year)
+pole_positions = _on_tables(analytics.pole_positions)
+constructor_wins = _on_tables(analytics.constructor_wins)
+races_per_circuit = _on_tables(analytics.races_per_circuit)
+driver_wins = _on_tables(analytics.driver_wins)
+circuit_locations = _on_tables(analytics.circuit_locations)
+driver_details = _on_tables(analytics.driver_details)
+constructor_details = _on_tables(analytics.constructor_details)
+season_openers = _on_tables(analytics.season_openers)
+results_by_year_rank = _on_tables(analytics.results_by_year_rank)
+constructor_names = _on_tables(analytics.constructor_names)
+constructor_driver_tenure = _on_tables(analytics.constructor_driver_tenure)
+constructor_driver_tenure_all = _on_tables(analytics.constructor_driver_tenure_all)
 
 # Season and career summaries
 
-
-def driver_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.driver_season_summary(_t(spark, data_dir))
-
-
-def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.driver_career_summary(_t(spark, data_dir))
-
-
-def constructor_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.constructor_season_points(_t(spark, data_dir))
-
-
-def retirements_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.retirements_by_status(_t(spark, data_dir))
-
-
-def circuit_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.circuit_winners(_t(spark, data_dir))
-
-
-def grid_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.grid_vs_finish(_t(spark, data_dir))
-
-
-def approx_distinct_drivers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.approx_distinct_drivers_per_season(_t(spark, data_dir))
-
+driver_season_summary = _on_tables(summaries.driver_season_summary)
+driver_career_summary = _on_tables(summaries.driver_career_summary)
+constructor_season_points = _on_tables(summaries.constructor_season_points)
+retirements_by_status = _on_tables(summaries.retirements_by_status)
+circuit_winners = _on_tables(summaries.circuit_winners)
+grid_vs_finish = _on_tables(summaries.grid_vs_finish)
+approx_distinct_drivers_per_season = _on_tables(summaries.approx_distinct_drivers_per_season)
 
 # Lap and pit-stop timing
 
-
-def fastest_lap_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.fastest_lap_per_race(_t(spark, data_dir))
-
-
-def lap_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.lap_time_summary(_t(spark, data_dir))
-
-
-def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.laps_led(_t(spark, data_dir))
-
-
-def pit_stop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.pit_stop_summary(_t(spark, data_dir))
-
-
-def fastest_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.fastest_pit_stops(_t(spark, data_dir))
-
-
-def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.approx_lap_time_quantiles(_t(spark, data_dir))
-
+fastest_lap_per_race = _on_tables(timing.fastest_lap_per_race)
+lap_time_summary = _on_tables(timing.lap_time_summary)
+laps_led = _on_tables(timing.laps_led)
+pit_stop_summary = _on_tables(timing.pit_stop_summary)
+fastest_pit_stops = _on_tables(timing.fastest_pit_stops)
+approx_lap_time_quantiles = _on_tables(timing.approx_lap_time_quantiles)
 
 # Data quality
 
-
-def drop_race_schedule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.drop_race_schedule_columns(_t(spark, data_dir))
-
-
-def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.coerce_dates(_t(spark, data_dir))
-
-
-def coerce_result_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.coerce_result_numbers(_t(spark, data_dir))
-
-
-def cast_sentinel_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.cast_sentinel_lenient(_t(spark, data_dir))
-
-
-def cast_sentinel_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.cast_sentinel_strict(_t(spark, data_dir))
-
-
-def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.primary_key_violations(_t(spark, data_dir))
-
-
-def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.foreign_key_violations(_t(spark, data_dir))
-
-
-def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.type_violations(_t(spark, data_dir))
-
-
-def qualifying_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.qualifying_conflicts(_t(spark, data_dir))
-
-
-def namesake_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.namesake_drivers(_t(spark, data_dir))
-
+drop_race_schedule_columns = _on_tables(quality.drop_race_schedule_columns)
+coerce_dates = _on_tables(quality.coerce_dates)
+coerce_result_numbers = _on_tables(quality.coerce_result_numbers)
+cast_sentinel_lenient = _on_tables(quality.cast_sentinel_lenient)
+cast_sentinel_strict = _on_tables(quality.cast_sentinel_strict)
+primary_key_violations = _on_tables(quality.primary_key_violations)
+foreign_key_violations = _on_tables(quality.foreign_key_violations)
+type_violations = _on_tables(quality.type_violations)
+qualifying_conflicts = _on_tables(quality.qualifying_conflicts)
+namesake_drivers = _on_tables(quality.namesake_drivers)
 
 # Profiles
 
-
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.preview_rows(_t(spark, data_dir))
-
-
-def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.table_info(_t(spark, data_dir))
-
-
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.describe_numeric(_t(spark, data_dir))
-
-
-def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.approx_describe_numeric(_t(spark, data_dir))
-
-
-def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.null_counts(_t(spark, data_dir))
-
-
-def sentinel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.sentinel_counts(_t(spark, data_dir))
-
-
-def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.null_patterns(_t(spark, data_dir))
+preview_rows = _on_tables(profiles.preview_rows)
+table_info = _on_tables(profiles.table_info)
+describe_numeric = _on_tables(profiles.describe_numeric)
+approx_describe_numeric = _on_tables(profiles.approx_describe_numeric)
+null_counts = _on_tables(profiles.null_counts)
+sentinel_counts = _on_tables(profiles.sentinel_counts)
+null_patterns = _on_tables(profiles.null_patterns)
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_raw_tables(_t(spark, data_dir), run_dir(spark, "profile_raw_tables"))
 
-
 # Warehouse
 
-
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_date(_t(spark, data_dir))
-
-
-def dim_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_race(_t(spark, data_dir))
-
-
-def dim_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_circuit(_t(spark, data_dir))
-
-
-def dim_driver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_driver(_t(spark, data_dir))
-
-
-def dim_constructor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_constructor(_t(spark, data_dir))
-
-
-def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_status(_t(spark, data_dir))
-
-
-def fact_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_race_results(_t(spark, data_dir))
-
-
-def fact_race_results_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_race_results_strict(_t(spark, data_dir))
-
-
-def fact_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_lap_times(_t(spark, data_dir))
-
-
-def fact_constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_constructor_standings(_t(spark, data_dir))
-
-
-def fact_driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_driver_standings(_t(spark, data_dir))
+dim_date = _on_tables(warehouse.dim_date)
+dim_race = _on_tables(warehouse.dim_race)
+dim_circuit = _on_tables(warehouse.dim_circuit)
+dim_driver = _on_tables(warehouse.dim_driver)
+dim_constructor = _on_tables(warehouse.dim_constructor)
+dim_status = _on_tables(warehouse.dim_status)
+fact_race_results = _on_tables(warehouse.fact_race_results)
+fact_race_results_strict = _on_tables(warehouse.fact_race_results_strict)
+fact_lap_times = _on_tables(warehouse.fact_lap_times)
+fact_constructor_standings = _on_tables(warehouse.fact_constructor_standings)
+fact_driver_standings = _on_tables(warehouse.fact_driver_standings)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,57 +161,50 @@ def stream_driver_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_query_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_query_records(_t(spark, data_dir), f"{run_dir(spark, 'publish_query_records')}/records")
 
-
 # Further questions
 
-
-def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.season_calendar(_t(spark, data_dir))
-
-
-def pole_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.pole_conversion(_t(spark, data_dir))
-
-
-def hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.hat_tricks(_t(spark, data_dir))
-
-
-def grand_slams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.grand_slams(_t(spark, data_dir))
-
-
-def grid_finish_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.grid_finish_correlation(_t(spark, data_dir))
-
-
-def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.teammate_head_to_head(_t(spark, data_dir))
-
-
-def constructor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.constructor_reliability(_t(spark, data_dir))
-
-
-def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.position_changes(_t(spark, data_dir))
-
-
-def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.gap_to_leader(_t(spark, data_dir))
-
-
-def lap_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.lap_time_consistency(_t(spark, data_dir))
-
-
-def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.qualifying_gap_to_pole(_t(spark, data_dir))
-
-
-def circuit_lap_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.circuit_lap_records(_t(spark, data_dir))
-
-
-def pit_stop_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.pit_stop_strategy(_t(spark, data_dir))
+season_calendar = _on_tables(summaries.season_calendar)
+pole_conversion = _on_tables(summaries.pole_conversion)
+hat_tricks = _on_tables(summaries.hat_tricks)
+grand_slams = _on_tables(summaries.grand_slams)
+grid_finish_correlation = _on_tables(summaries.grid_finish_correlation)
+teammate_head_to_head = _on_tables(summaries.teammate_head_to_head)
+constructor_reliability = _on_tables(summaries.constructor_reliability)
+position_changes = _on_tables(timing.position_changes)
+gap_to_leader = _on_tables(timing.gap_to_leader)
+lap_time_consistency = _on_tables(timing.lap_time_consistency)
+qualifying_gap_to_pole = _on_tables(timing.qualifying_gap_to_pole)
+circuit_lap_records = _on_tables(timing.circuit_lap_records)
+pit_stop_strategy = _on_tables(timing.pit_stop_strategy)
+neutralised_laps = _on_tables(timing.neutralised_laps)
+standings_check = _on_tables(seasons.standings_check)
+season_champions = _on_tables(seasons.season_champions)
+winning_streaks = _on_tables(seasons.winning_streaks)
+teammate_ranking = _on_tables(seasons.teammate_ranking)
+predict_finishing_order = _on_tables(seasons.predict_finishing_order)
+
+
+def _load_with_quarantine(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    stages.clean_raw_exports(_t(spark, data_dir), f"{root}/exports").collect()
+    report = quarantine.load_with_quarantine(spark, f"{root}/exports", f"{root}/source")
+    TableStore(spark, f"{root}/source").register_views([*LOAD_ORDER, quarantine.SET_ASIDE], "source_")
+    return report
+
+
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw tables as CSV and load them, bad rows set aside. The written
+    tables can be read in SQL as ``source_<table>``."""
+    return _load_with_quarantine(spark, data_dir, run_dir(spark, "load_with_quarantine"))
+
+
+def csv_to_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw tables over CSV exports and source tables to answers, a complete
+    warehouse and a report on it."""
+    root = run_dir(spark, "csv_to_warehouse_report")
+    _load_with_quarantine(spark, data_dir, root)
+    loaded = quarantine.stored_tables(spark, f"{root}/source")
+    publish.publish_query_records(loaded, f"{root}/records")
+    built = quarantine.build_from_sources(loaded, f"{root}/warehouse").filter("outcome != 'written'").collect()
+    if built:
+        raise RuntimeError(f"warehouse tables not written: {[row.table for row in built]}")
+    return quarantine.season_country_report(spark, f"{root}/warehouse")

@@ -9,12 +9,12 @@ fact row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.schemas import MARKER, MAX_TEXT_LENGTH
+from paddock.schemas import MARKER, MAX_TEXT_LENGTH, Reference
 
 
 def key_text(keys: Sequence[str]) -> Column:
@@ -68,17 +68,36 @@ def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str], bo
     return batch.select(*keys).join(candidates, keys, "left_semi")
 
 
-def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Non-null values of ``child.column`` with no parent row, with the number
-    of child rows carrying each."""
-    values = (
-        child.select(F.col(column).alias("value"))
-        .filter(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    parents = parent.select(F.col(parent_column).alias("value"))
-    return values.join(parents, "value", "left_anti")
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def orphan_values(
+    references: Sequence[Reference], child: Callable[[str], DataFrame], parent: Callable[[str], DataFrame]
+) -> DataFrame:
+    """``reference, value, rows``: non-null values of each reference with no parent
+    row, and how many child rows carry each. ``child`` and ``parent`` give a
+    table by name. Each table is read once, however many references it has."""
+    by_child: dict[str, list[Reference]] = {}
+    by_parent: dict[tuple[str, str], list[Reference]] = {}
+    for r in references:
+        by_child.setdefault(r.child, []).append(r)
+        by_parent.setdefault((r.parent, r.parent_column), []).append(r)
+    carried = [
+        child(name).select(
+            F.inline(F.array(*[F.struct(F.lit(r.label).alias("reference"), F.col(r.column).cast("bigint").alias("value")) for r in refs]))
+        )
+        for name, refs in by_child.items()
+    ]
+    known = [
+        parent(name).select(F.explode(F.array(*[F.lit(r.label) for r in refs])).alias("reference"), F.col(key).cast("bigint").alias("value"))
+        for (name, key), refs in by_parent.items()
+    ]
+    values = _stacked(carried).filter(F.col("value").isNotNull()).groupBy("reference", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return values.join(_stacked(known), ["reference", "value"], "left_anti")
 
 
 def is_missing_text(value: Column) -> Column:

@@ -176,16 +176,7 @@ PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(_pk_sql(n) for n in KEYED_TABL
 def foreign_key_violations(t) -> DataFrame:
     """Per declared reference, each non-null child value with no parent row
     and how many child rows carry it."""
-    parts = [
-        orphan_values(t.table(r.child), r.column, t.table(r.parent), r.parent_column).select(
-            F.lit(r.label).alias("reference"), F.col("value").cast("bigint").alias("value"), "rows"
-        )
-        for r in REFERENCES
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return orphan_values(REFERENCES, t.table, t.table)
 
 
 FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(

@@ -358,3 +358,20 @@ SELECT raceId, stops, COUNT(*) AS drivers
 FROM (SELECT raceId, driverId, COUNT(DISTINCT stop) AS stops FROM pit_stops GROUP BY raceId, driverId)
 GROUP BY raceId, stops
 """
+
+
+def neutralised_laps(t, slower: int = 6, than: int = 5) -> DataFrame:
+    """Laps on which the whole field was slowed, as behind a safety car.
+
+    A lap's pace is the median time of the drivers timed on it, the race's pace
+    the median over its laps. A lap counts when its pace is at least
+    ``slower / than`` times the race's, so one driver's pit stop never does. The
+    largest table is shuffled by lap; the window sees one row for each lap of a
+    race.
+    """
+    laps = distinct_laps(t.lap_times.filter(F.col("milliseconds").isNotNull()), "milliseconds")
+    paces = laps.groupBy("raceId", "lap").agg(F.count(F.lit(1)).alias("drivers"), F.median("milliseconds").alias("lap_pace"))
+    raced = paces.withColumn("race_pace", F.median("lap_pace").over(Window.partitionBy("raceId")))
+    return raced.filter(F.col("lap_pace") * than >= F.col("race_pace") * slower).select(
+        "raceId", "lap", "drivers", "lap_pace", "race_pace"
+    )

@@ -257,6 +257,7 @@ TABLES: dict[str, TableSpec] = {
             ),
             key=("qualifyId",),
         ),
+        TableSpec("race_series", (("raceId", "bigint"), ("seriesId", "bigint")), key=("raceId",)),
         TableSpec("seasons", (("year", "int"), ("url", "string")), key=("year",)),
         TableSpec(
             "status_codes", (("statusId", "bigint"), ("status", "string")), key=("statusId",)

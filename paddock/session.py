@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at run time (size-checked broadcasts, skew splitting, partition
@@ -109,3 +109,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back.
+
+    For tables that several later steps read: losing an executor then costs a
+    re-read, not a recomputation, and the plan behind the table is cut.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

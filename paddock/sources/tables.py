@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,6 +53,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._state(name) is not None
 
+    def version(self, name: str) -> int | None:
+        """The number of the table's latest commit; None for a missing table."""
+        versions = self._versions(name)
+        return versions[-1] if versions else None
+
     def has_data(self, name: str) -> bool:
         """Whether the table's latest commit names any data folder (read from
         the commit log, without a Spark job)."""
@@ -89,6 +95,12 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def register_views(self, names: Sequence[str], prefix: str = "") -> None:
+        """Make tables readable in SQL as ``prefix`` plus their name. A view shows
+        the table as committed now; register again after a later write."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+
     def tags(self, name: str) -> set[str]:
         state = self._state(name)
         return {p["tag"] for p in state["parts"] if p.get("tag")} if state else set()

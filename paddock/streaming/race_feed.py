@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paddock.functions.numbers import is_number_win
 from paddock.operators.dedup import LAP_KEY
 from paddock.schemas import SPARK_TYPES, TABLES
+from paddock.session import DEFAULT_CONF
 from paddock.sources import files
 from paddock.sources.raw import raw_path
 from paddock.sources.tables import TableStore
@@ -35,6 +36,18 @@ from paddock.sources.tables import TableStore
 
 RACE_DRIVER = ["raceId", "driverId"]
 
+# Files in one micro-batch. A large backlog is consumed whole, in many batches, so
+# a failure costs one of them.
+FILES_PER_BATCH = 500
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB on any session: the default store holds
+    every key in executor memory."""
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+
 
 def raw_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c, SPARK_TYPES[t](), True) for c, t in TABLES[table].raw])
@@ -71,6 +84,7 @@ def ingest_lap_times(laps: DataFrame, table_dir: str, checkpoint_dir: str, avail
     later batch adds nothing; the file sink's commit log and the checkpoint
     make a restart resume from the last committed batch.
     """
+    _keep_state_on_disk(laps.sparkSession)
     accepted = laps.select(*LAP_KEY, "position", "milliseconds").dropDuplicates(LAP_KEY)
     writer = (
         accepted.writeStream.format("parquet")
@@ -113,13 +127,13 @@ def pit_stop_totals(stops: DataFrame) -> DataFrame:
     )
 
 
-def live_driver_wins(results: DataFrame, drivers: DataFrame) -> DataFrame:
+def live_driver_wins(results: DataFrame) -> DataFrame:
     """Wins per driver id. Only winning results enter the state store's
     per-result memory, so its size follows the number of races, not of
-    results; names come from the fixed driver table (null when missing)."""
+    results. Names are attached when the view is read: a corrected name must
+    not start a new count."""
     wins = results.filter(is_number_win("position")).select("resultId", "driverId").dropDuplicates(["resultId"])
-    named = wins.join(drivers.select("driverId", "forename", "surname"), "driverId", "left")
-    return named.groupBy("driverId", "forename", "surname").agg(F.count(F.lit(1)).alias("victories"))
+    return wins.groupBy("driverId").agg(F.count(F.lit(1)).alias("victories"))
 
 
 def publish_updates(
@@ -147,6 +161,7 @@ def publish_updates(
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_changelog(store, table, keys)
 
+    _keep_state_on_disk(updates.sparkSession)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -182,29 +197,32 @@ def current_view(spark: SparkSession, store_dir: str, table: str, keys: Sequence
 # -- whole runs ----------------------------------------------------------------------
 
 
-def run_lap_ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_lap_ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     laps = table_stream(spark, data_dir, "lap_times", max_files_per_trigger)
     _finish(ingest_lap_times(laps, f"{root}/lap_table", f"{root}/checkpoints/lap_table"))
     return read_lap_table(spark, f"{root}/lap_table")
 
 
-def run_running_order(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_running_order(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     laps = table_stream(spark, data_dir, "lap_times", max_files_per_trigger)
     _finish(publish_updates(running_order(laps), f"{root}/views", "running_order", f"{root}/checkpoints/running_order", RACE_DRIVER))
     return current_view(spark, f"{root}/views", "running_order", RACE_DRIVER)
 
 
-def run_pit_stop_totals(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_pit_stop_totals(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     stops = table_stream(spark, data_dir, "pit_stops", max_files_per_trigger)
     _finish(publish_updates(pit_stop_totals(stops), f"{root}/views", "pit_stop_totals", f"{root}/checkpoints/pit_stop_totals", RACE_DRIVER))
     return current_view(spark, f"{root}/views", "pit_stop_totals", RACE_DRIVER)
 
 
-def run_driver_wins(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_driver_wins(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     results = table_stream(spark, data_dir, "results", max_files_per_trigger)
     drivers = spark.read.parquet(raw_path(data_dir, "drivers"))
-    _finish(publish_updates(live_driver_wins(results, drivers), f"{root}/views", "driver_wins", f"{root}/checkpoints/driver_wins", ["driverId"]))
-    return current_view(spark, f"{root}/views", "driver_wins", ["driverId"])
+    _finish(publish_updates(live_driver_wins(results), f"{root}/views", "driver_wins", f"{root}/checkpoints/driver_wins", ["driverId"]))
+    wins = current_view(spark, f"{root}/views", "driver_wins", ["driverId"])
+    return wins.join(drivers.select("driverId", "forename", "surname"), "driverId", "left").select(
+        "driverId", "forename", "surname", "victories"
+    )
 
 
 # Reference SQL for the tables each feed ends with once its input is consumed.
