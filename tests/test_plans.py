@@ -90,7 +90,7 @@ def test_added_queries_prune_their_scans(spark, sf01):
     qualis = _scans(plan_of(timing.qualifying_gap_to_pole(t)), "qualifying")
     assert qualis and all(
         "ReadSchema: struct<qualifyId:bigint,raceId:bigint,driverId:bigint,q1:string,q2:string,q3:string>" in s
-        or "ReadSchema: struct<raceId:bigint,q1:string,q2:string,q3:string>" in s
+        or "ReadSchema: struct<raceId:bigint,position:int,q1:string,q2:string,q3:string>" in s
         for s in qualis
     )
     scans = _scans(plan_of(summaries.teammate_head_to_head(t)), "results")
@@ -115,3 +115,9 @@ def test_clash_check_prunes_the_loaded_table(spark, tmp_path):
     )
     nothing = spark.createDataFrame([(None, 3)], "resultId bigint, v bigint")
     assert clashing_keys(nothing, existing, ["resultId"]).collect() == []
+
+
+def test_references_read_each_child_table_once(spark, sf01):
+    plan = plan_of(quality.foreign_key_violations(RaceData(spark, sf01)))
+    for child in ("results", "qualifying", "lap_times", "pit_stops", "driver_standings", "constructor_standings"):
+        assert len(_scans(plan, child)) == 1, child
