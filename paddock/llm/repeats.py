@@ -41,7 +41,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 17
 # Strings under one trigger are compared in memory up to so many phrases.
 FEW_PHRASES = 1000
-PHRASES = "trigger long, phrase long, holder long, version int, place int, starts int"
+PHRASES = "trigger long, phrase long, holder long, version long, place int, starts int"
 CUT = T.StructType().add("kept", T.BinaryType()).add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
 
 
@@ -113,7 +113,7 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterato
         spans = zip(start.tolist(), (start + count + length - 1).tolist())
         phrase = np.fromiter((digest(data[a:b]) for a, b in spans), np.uint64, len(start)).view(np.int64)
         place = start - (ends - [len(t) for t in texts])[text]
-        columns = [trigger, phrase, np.array(holders)[text], np.array(versions, np.int32)[text], place.astype(np.int32), count.astype(np.int32)]
+        columns = [trigger, phrase, np.array(holders)[text], np.array(versions, np.int64)[text], place.astype(np.int32), count.astype(np.int32)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
 
@@ -148,7 +148,7 @@ def _contents(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             for holder, version, text, own in zip(holders, versions, texts, spans)
             for span in own
         ]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["trigger", "holder", "version", "place", "content"])
 
 
@@ -161,7 +161,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     """
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
         columns = zip(*rows) if rows else [[]] * 5
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["holder", "version", "place", "high", "low"])
 
@@ -207,7 +207,7 @@ def cut(text: str | None, places: list[int] | None, starts: list[int] | None, le
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"),
-        F.xxhash64(text).bitwiseAND(0xFFFF).cast("int").alias("version"),
+        F.xxhash64(text).alias("version"),
         F.col(text).alias("text"),
     )
 
@@ -219,12 +219,12 @@ def repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     parse = source.filter(F.octet_length("text") >= length).mapInArrow(lambda batches: _parse(batches, length, gram), PHRASES)
     order = ["trigger", "phrase", "holder", "version", "place"]
     ranges = parse.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = settled(ranges.mapInArrow(_sorted_out, "trigger long, holder long, version int, place int, starts int, apart boolean"), "repeated_phrases")
+    found = settled(ranges.mapInArrow(_sorted_out, "trigger long, holder long, version long, place int, starts int, apart boolean"), "repeated_phrases")
     spans = found.filter("apart").groupBy("holder", "version").agg(F.collect_list(F.struct("trigger", "place", "starts")).alias("spans"))
     dictionary = source.join(spans, ["holder", "version"]).select("holder", "version", "text", "spans")
-    dictionary = dictionary.mapInArrow(lambda batches: _contents(batches, length), "trigger long, holder long, version int, place int, content binary")
+    dictionary = dictionary.mapInArrow(lambda batches: _contents(batches, length), "trigger long, holder long, version long, place int, content binary")
     dictionary = dictionary.repartition("trigger").sortWithinPartitions("trigger", "holder", "version", "place")
-    suffixes = settled(dictionary.mapInArrow(lambda batches: _suffixes(batches, length), "holder long, version int, place int, high long, low long"), "suffixes")
+    suffixes = settled(dictionary.mapInArrow(lambda batches: _suffixes(batches, length), "holder long, version long, place int, high long, low long"), "suffixes")
     where = F.struct("holder", "version", "place")
     common = suffixes.filter(F.col("high").isNotNull())
     firsts = common.groupBy("high", "low").agg(F.min(where).alias("first"), F.max(where).alias("last")).filter("first != last")
