@@ -3,9 +3,13 @@
 Simple counts come first: documents that are too short or mostly repeat themselves
 fail. The others are compared with reference profiles of their language by
 Jensen-Shannon distance: how characters divide into classes, and how often common
-words occur. The profiles are counted over the whole corpus. A document that is far
-from every language's profile fails; histograms of few words say little, so each
-comparison has a minimum length.
+words occur. The profiles are counted over all documents that pass the simple counts. A
+document that is far from its own language's profile fails; histograms of few words
+say little, so each comparison has a minimum length.
+
+A language with few documents has no profile, or a handful of malformed ones would set
+their own standard. Its documents are compared by character classes alone, with the
+letters of all scripts as one class, and pass if they are near any language.
 """
 
 from __future__ import annotations
@@ -88,50 +92,78 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.where((total_p[..., 0] == 0) | (total_q[..., 0] == 0), 1.0, distance)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and character classes by language, added up inside the task."""
+def any_script(counts: np.ndarray) -> np.ndarray:
+    """Class counts with the letters of all scripts in the first class."""
+    letters = [CLASSES.index(name) for name in ("lower", "upper", "other")]
+    folded = counts.copy()
+    folded[..., letters] = 0
+    folded[..., letters[0]] = counts[..., letters].sum(-1)
+    return folded
+
+
+def _counted(batches: Iterator[pa.RecordBatch], fewest_words: int, most_repeated: float) -> Iterator[pa.RecordBatch]:
+    """Texts that pass the simple counts, their words and character classes by language,
+    added up inside the task."""
 
-    def rows(words: dict, classes: dict) -> pa.RecordBatch:
+    def rows(words: dict, classes: dict, texts: Counter) -> pa.RecordBatch:
         flat = [(lang, "word", word.decode("utf-8", "replace"), n) for lang, count in words.items() for word, n in count.items()]
         flat += [(lang, "class", name, int(n)) for lang, count in classes.items() for name, n in zip(CLASSES, count)]
         flat += [(lang, "words", "", sum(count.values())) for lang, count in words.items()]
+        flat += [(lang, "texts", "", n) for lang, n in texts.items()]
         columns = zip(*flat) if flat else [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 3 + [pa.int64()])], names=["lang", "part", "name", "n"])
 
     words: dict = {}
     classes: dict = {}
+    texts: Counter = Counter()
     for batch in batches:
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
             data = utf8(text)
-            words.setdefault(lang, Counter()).update(data.split())
+            own = data.split()
+            if len(own) < fewest_words or repeated_words(own) > most_repeated * len(own):
+                continue
+            texts[lang] += 1
+            words.setdefault(lang, Counter()).update(own)
             classes[lang] = classes.get(lang, 0) + class_counts(data)
             if sum(map(len, words.values())) > HELD_WORDS:
-                yield rows(words, classes)
-                words, classes = {}, {}
-    yield rows(words, classes)
+                yield rows(words, classes, texts)
+                words, classes, texts = {}, {}, Counter()
+    yield rows(words, classes, texts)
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """References of all languages: class histograms, the common words of any language,
-    and their histograms with all other words in the last place."""
+    """References of the languages in ``langs``, which gives their places: class histograms,
+    the common words of any language, and their histograms with all other words in the
+    last place."""
 
+    langs: dict[str | None, int]
     classes: np.ndarray
     common: dict[bytes, int]
     words: np.ndarray
 
 
-def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", n_common: int = 100) -> Profiles:
-    """Count the profiles over all documents.
+def language_profiles(
+    docs: DataFrame, text: str = "text", lang: str = "lang", n_common: int = 100, fewest_words: int = 50, most_repeated: float = 0.5,
+    least_texts: int = 20, least_words: int = 2000,
+) -> Profiles:
+    """Count the profiles over all documents that pass the simple counts.
 
+    Languages with fewer than ``least_texts`` such documents or ``least_words`` words in
+    them get no profile.
     What reaches the driver is ``n_common`` words and seven classes for each language.
     Documents without a language form one of their own.
     """
-    counts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text)).mapInArrow(_counted, "lang string, part string, name string, n long")
+    counts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text)).mapInArrow(
+        lambda batches: _counted(batches, fewest_words, most_repeated), "lang string, part string, name string, n long"
+    )
     totals = counts.groupBy("lang", "part", "name").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("n"), "name"))
     top = totals.withColumn("rank", rank).filter(F.col("rank") <= n_common).collect()
-    langs = {name: i for i, name in enumerate(dict.fromkeys(row["lang"] for row in top))}
+    sizes = {(row["lang"], row["part"]): row["n"] for row in top if row["part"] in ("texts", "words")}
+    large = [name for name, part in sizes if part == "texts" and sizes[name, part] >= least_texts and sizes[name, "words"] >= least_words]
+    langs = {name: i for i, name in enumerate(large)}
+    top = [row for row in top if row["lang"] in langs]
     common = {word: i for i, word in enumerate(sorted({row["name"].encode() for row in top if row["part"] == "word"}))}
     classes, words = np.zeros((len(langs), len(CLASSES))), np.zeros((len(langs), len(common) + 1))
     for row in top:
@@ -141,25 +173,34 @@ def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", n
         elif row["part"] == "word":
             words[at, common[row["name"].encode()]] = row["n"]
             words[at, -1] -= row["n"]
-        else:
+        elif row["part"] == "words":
             words[at, -1] += row["n"]
-    return Profiles(classes, common, words)
+    return Profiles(langs, classes, common, words)
+
+
+def distances(data: bytes, words: list[bytes], lang: str | None, profiles: Profiles) -> tuple[float | None, float | None]:
+    """How far a text's classes and words are from its language's profile. Without one,
+    the classes are compared with all profiles, and the words with none."""
+    if not profiles.langs:
+        return None, None
+    at = profiles.langs.get(lang)
+    if at is None:
+        return float(jensen_shannon(any_script(class_counts(data)), any_script(profiles.classes)).min()), None
+    histogram = np.zeros(len(profiles.common) + 1)
+    for word, n in Counter(words).items():
+        histogram[profiles.common.get(word, -1)] += n
+    return float(jensen_shannon(class_counts(data), profiles.classes[at])), float(jensen_shannon(histogram, profiles.words[at]))
 
 
-def measured(texts: pd.Series, profiles: Profiles) -> pd.DataFrame:
-    """The counts of each text and its distances to the nearest profiles."""
+def measured(texts: pd.Series, langs: pd.Series, profiles: Profiles) -> pd.DataFrame:
+    """The counts of each text and its distances."""
     rows = []
-    for text in texts:
+    for text, lang in zip(texts, langs):
         data = utf8(text)
         words = data.split()
         blanks = sum(data.count(c) for c in (b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r"))
-        histogram = np.zeros(len(profiles.common) + 1)
-        for word, n in Counter(words).items():
-            histogram[profiles.common.get(word, -1)] += n
-        class_distance = jensen_shannon(class_counts(data), profiles.classes).min(initial=1.0)
-        word_distance = jensen_shannon(histogram, profiles.words).min(initial=1.0)
         symbols = sum(data.count(c.encode()) for c in SYMBOLS)
-        rows.append((len(words), len(text or "") - blanks, symbols, repeated_lines(data), repeated_words(words), class_distance, word_distance))
+        rows.append((len(words), len(text or "") - blanks, symbols, repeated_lines(data), repeated_words(words), *distances(data, words, lang, profiles)))
     return pd.DataFrame(rows, columns=RULES.names)
 
 
@@ -171,20 +212,21 @@ def with_quality_rules(
 
     ``base_failed``: fewer than ``fewest_words`` words, or more than ``most_repeated`` of
     them in repeated three-word windows. ``kept``: passed that, and lies within
-    ``class_limit`` of some language's character classes and, from ``word_guard`` words on,
-    within ``word_limit`` of some language's common words. Missing and empty texts fail. Existing
-    columns of the new names are replaced.
+    ``class_limit`` of its language's character classes and, from ``word_guard`` words on,
+    within ``word_limit`` of its language's common words. A distance is null, and rejects
+    nothing, where no profile can be compared. Missing and empty texts fail. Existing columns
+    of the new names are replaced.
     """
     spark = docs.sparkSession
-    profiles = spark.sparkContext.broadcast(language_profiles(docs, text, lang))
+    profiles = spark.sparkContext.broadcast(language_profiles(docs, text, lang, fewest_words=fewest_words, most_repeated=most_repeated))
 
     @F.pandas_udf(RULES)
-    def rules(texts: pd.Series) -> pd.DataFrame:
-        return measured(texts, profiles.value)
+    def rules(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        return measured(texts, langs, profiles.value)
 
     new = {*RULES.names, "base_failed", "kept"}
     columns = [c for c in docs.columns if c not in new]
-    found = docs.select(*columns, rules(F.col(text)).alias("_rules")).select(*columns, "_rules.*")
+    found = docs.select(*columns, rules(F.col(text), F.col(lang).cast("string")).alias("_rules")).select(*columns, "_rules.*")
     failed = (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    near = (F.col("class_distance") <= class_limit) & ((F.col("word_distance") <= word_limit) | (F.col("n_words") < word_guard))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & near)
+    far = (F.col("class_distance") > class_limit) | ((F.col("word_distance") > word_limit) & (F.col("n_words") >= word_guard))
+    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce(far, F.lit(False)))
