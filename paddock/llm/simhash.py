@@ -27,6 +27,8 @@ from paddock.llm.staging import settled
 from paddock.llm.words import LOWER, utf8
 
 HASH_SEED = 42
+# What rows without a document id count as.
+NO_ID = -(1 << 63)
 # A run of rows under one half up to this size is compared pair by pair in
 # vectorised steps; longer runs are walked from neighbour to neighbour.
 SMALL_RUN = 24
@@ -152,3 +154,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = probes.mapInArrow(lambda batches: _meet(batches, most), "a long, b long")
     groups = marks.join(components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, most: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near copies: the one with the smallest id.
+
+    Groups are formed over fingerprints, so rows that share an id or have none are told
+    apart by their texts. Rows with an id go before rows without. Of repeated rows one
+    stays.
+    """
+    if not 0 <= most <= 3:
+        raise ValueError("two halves with one-bit neighbourhoods find differences of 0 to 3 bits")
+    keyed = docs.select(
+        F.coalesce(F.col(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"), F.xxhash64(text).alias("text_key"),
+        F.col(text).alias("_text"), F.struct(*docs.columns).alias("_row"),
+    )
+    prints = with_fingerprints(keyed.select("holder", "text_key", "_text"), "_text", shingle).drop("_text")
+    first = F.min(F.struct((F.col("holder") == NO_ID).alias("unnamed"), "holder", "text_key"))
+    marks = settled(prints.groupBy("fingerprint").agg(first.alias("first")).withColumn("node", F.col("fingerprint")), "marks")
+    probes = _probes(marks).repartition("half").sortWithinPartitions("half")
+    links = probes.mapInArrow(lambda batches: _meet(batches, most), "a long, b long")
+    groups = marks.join(components(links), "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    rows = keyed.groupBy("holder", "text_key").agg(F.min("_row").alias("_row"))
+    return rows.join(groups.select("first.holder", "first.text_key"), ["holder", "text_key"], "left_semi").select("_row.*")
