@@ -18,6 +18,8 @@ THRESHOLD = 0.5
 NEARBY_WORDS = 0.3
 # Code points before and after a span in which words count as nearby.
 NEARBY = 40
+# Code points of the shortest match of any kind (a@b.c).
+SHORTEST = 5
 BLOCK = 256
 
 
@@ -124,7 +126,22 @@ def _found(order: int, kind: Kind) -> Column:
     """The spans of one kind, from its matches and the texts between them."""
     matches, gaps = F.col(f"_match_{order}"), F.col(f"_gap_{order}")
     steps = F.transform(matches, lambda _, i: F.length(F.get(gaps, i)) + F.when(i > 0, F.length(F.get(matches, i - 1))).otherwise(0))
-    around = F.transform(matches, lambda _, i: F.lower(F.concat(F.right(F.get(gaps, i), F.lit(NEARBY)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(NEARBY)))))
+    # Pieces of a match and a gap, cut to what can count as nearby; so many reach across it.
+    reach = NEARBY // SHORTEST + 1
+    none = F.lit("")
+    before = F.transform(gaps, lambda gap, i: F.right(F.concat(F.coalesce(F.get(matches, i - 1), none), gap), F.lit(NEARBY)))
+    after = F.transform(gaps, lambda gap, i: F.left(F.concat(gap, F.coalesce(F.get(matches, i), none)), F.lit(NEARBY)))
+
+    def context(sides: Column) -> Column:
+        def both(i: Column) -> Column:
+            left = F.array_join(F.slice(sides["before"], F.greatest(i + 2 - reach, F.lit(1)), F.least(i + 1, F.lit(reach))), "")
+            right = F.array_join(F.slice(sides["after"], i + 2, F.lit(reach)), "")
+            return F.lower(F.concat(F.right(left, F.lit(NEARBY)), F.lit(" "), F.left(right, F.lit(NEARBY))))
+
+        return F.transform(matches, lambda _, i: both(i))
+
+    # Bound to a name, so that the pieces are cut once and not for each match.
+    around = F.get(F.transform(F.array(F.struct(before.alias("before"), after.alias("after"))), context), F.lit(0))
     zipped = F.arrays_zip(matches.alias("match"), running_totals(steps).alias("start"), around.alias("around"))
 
     def span(z: Column) -> Column:
