@@ -54,6 +54,28 @@ def _card(match: Column) -> Column:
     return F.when(F.length(digits).between(14, 19), luhn(digits)).otherwise(False)
 
 
+# Countries by the length of their bank account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Accounts of their country's length, in groups of four or without spaces; for other
+    countries, of any length."""
+
+    def account(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = [account(*item) for item in IBAN_LENGTHS.items()]
+    other = rf"(?!{'|'.join(IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}+(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. ``hint`` is a cheap test that every text with a match
@@ -92,7 +114,7 @@ KINDS = (
     ),
     Kind(
         "iban", r"[A-Z][A-Z][0-9][0-9]",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         lambda match: mod97(F.replace(match, F.lit(" "), F.lit(""))), 0.8, "iban|account|bank",
     ),
     Kind(
