@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import licenses, line_dedup, mixing, nearest, pieces, quality_model, quality_rules, repeats, simhash
+from paddock.llm import (
+    licenses,
+    line_dedup,
+    mixing,
+    nearest,
+    periods,
+    pieces,
+    quality_model,
+    quality_rules,
+    repeats,
+    resampling,
+    sharding,
+    simhash,
+)
 from paddock.llm import private_data as private_data_finder
 
 
@@ -95,3 +108,36 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     ids = docs.select("doc_id").alias("ids")
     joined = ids.join(named.alias("named"), F.col("ids.doc_id").eqNullSafe(F.col("named.doc_id")), "left")
     return joined.select("ids.doc_id", F.greatest(F.size("licenses"), F.lit(0)).cast("long").alias("n_licenses"), "licenses")
+
+
+def target_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts word by word, and the tenth of
+    the longer documents that a draw by this resemblance takes, in order."""
+    docs, target = _table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark")
+    found = resampling.with_importance(docs, target, percent=10, longest=1, buckets=10_000, seed=2024, least_words=20)
+    return found.select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """For each document, its number of periodic runs, the longest one, and digests of all
+    runs and of the text without their repeats."""
+    found = periods.with_periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), F.col("longest.length"), (-F.col("longest.period")).alias("period"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    return found.withColumn("exponent_milli", F.expr("1000 * length div period"))
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of equal row counts, in random order."""
+    dealt = sharding.sharded(_table(spark, sf_dir, "documents"), shards=24)
+    text = F.coalesce("row.text", F.lit(""))
+    return dealt.select(
+        "row.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
