@@ -1,6 +1,6 @@
 """The few file-system operations the jobs need beyond DataFrame I/O.
 
-Commit files, existence checks and folder listings go through the Hadoop
+Existence checks and folder listings go through the Hadoop
 file system of the session (so they work on every storage Spark reads:
 local disks, HDFS, object stores). This is the only module that reaches the
 JVM gateway; everything else reads and writes through DataFrames.
@@ -8,8 +8,6 @@ JVM gateway; everything else reads and writes through DataFrames.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -34,44 +32,3 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``, all at once: the text is written to a
-    hidden file beside it, which is then renamed into place. Fails if
-    ``path`` already exists, so two commits can never share a name."""
-    folder = path.rsplit("/", 1)[0]
-    hidden = f"{folder}/.tmp-{uuid.uuid4().hex}"
-    jhidden, fs = _fs(spark, hidden)
-    jpath, _ = _fs(spark, path)
-    stream = fs.create(jhidden, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-    if fs.exists(jpath) or not fs.rename(jhidden, jpath):
-        fs.delete(jhidden, False)
-        raise FileExistsError(f"{path} already exists")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    jpath, fs = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        jvm = spark._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder the calling job wrote itself in this run (a staged
-    write it decided not to commit). Never call it on a path from input."""
-    jpath, fs = _fs(spark, path)
-    fs.delete(jpath, True)

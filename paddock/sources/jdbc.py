@@ -61,7 +61,7 @@ def key_bounds(df: DataFrame, key: str) -> tuple[int, int] | None:
 def export_source_tables(
     store, url: str, tables, partitions: int = 8, properties: dict[str, str] | None = None
 ) -> dict[str, int]:
-    """Copy committed source tables from a ``TableStore`` into the database
+    """Copy source tables from a ``TableStore`` into the database
     and read each back, returning the rows read per table.
 
     A table with a single whole-number key is read back as ``partitions``

@@ -1,35 +1,28 @@
-"""Named Parquet tables in a folder, committed all at once.
+"""Named tables in a folder: plain Parquet, partitioned by the batch that brought the rows.
 
-A table is a folder holding data folders and a ``_commits`` log. Writing a
-table first writes a complete new data folder with Spark, then records it in
-a new numbered commit file; readers only see data folders named by the
-latest commit. So:
-
-* a job stopped mid-write leaves an uncommitted folder nobody reads, and the
-  table is exactly as before;
-* an append is visible whole or not at all;
-* an overwrite replaces the table's contents in one step, never appending.
-
-One writer per table is assumed (as with any plain Parquet folder). Data
-folders that a later overwrite supersedes stay on disk; they are never read.
+Each write names its batch and replaces that batch alone (Spark's dynamic partition
+overwrite), so a job that is run again replaces its own rows and never adds them twice.
+Spark moves the files into place once all are written; a job stopped before that leaves
+the table as it was. Any Parquet reader can read the folders.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.sources import files
 
-_LOG = "_commits"
+BATCH = "load_batch"
+# The batch without rows that gives a new table its columns.
+NO_ROWS = "none"
 
 
 class TableStore:
-    """The tables of one namespace (a folder), e.g. ``source`` or ``warehouse``."""
+    """The tables of one folder, e.g. ``source`` or ``warehouse``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -38,113 +31,41 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path(name)}/{_LOG}")
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def _state(self, name: str) -> dict | None:
-        versions = self._versions(name)
-        if not versions:
-            return None
-        state = json.loads(files.read_text(self.spark, f"{self.path(name)}/{_LOG}/{versions[-1]:012d}.json"))
-        state["version"] = versions[-1]
-        return state
-
     def exists(self, name: str) -> bool:
-        return self._state(name) is not None
-
-    def version(self, name: str) -> int | None:
-        """The number of the table's latest commit; None for a missing table."""
-        versions = self._versions(name)
-        return versions[-1] if versions else None
+        return files.exists(self.spark, f"{self.path(name)}/{BATCH}={NO_ROWS}/_SUCCESS")
 
     def has_data(self, name: str) -> bool:
-        """Whether the table's latest commit names any data folder (read from
-        the commit log, without a Spark job)."""
-        state = self._state(name)
-        return bool(state and state["parts"])
-
-    def _commit(self, name: str, parts: list[dict], schema: T.StructType, expected: int | None) -> None:
-        version = 0 if expected is None else expected + 1
-        body = json.dumps({"parts": parts, "schema": schema.json()})
-        try:
-            files.create_text(self.spark, f"{self.path(name)}/{_LOG}/{version:012d}.json", body)
-        except FileExistsError as error:
-            raise RuntimeError(f"table {name} changed while committing; is another writer active?") from error
+        """Whether any batch was written to the table (no Spark job)."""
+        folders = files.list_names(self.spark, self.path(name))
+        return any(f.startswith(f"{BATCH}=") and f != f"{BATCH}={NO_ROWS}" for f in folders)
 
     def create(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table unless it exists; True when created."""
         if self.exists(name):
             return False
-        self._commit(name, [], schema, None)
+        empty = self.spark.createDataFrame([], schema)
+        empty.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={NO_ROWS}")
         return True
 
-    def schema(self, name: str) -> T.StructType:
-        state = self._state(name)
-        if state is None:
-            raise FileNotFoundError(f"no table {name} in {self.root}")
-        return T.StructType.fromJson(json.loads(state["schema"]))
-
     def read(self, name: str) -> DataFrame:
-        state = self._state(name)
-        if state is None:
+        if not self.exists(name):
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        schema = T.StructType.fromJson(json.loads(state["schema"]))
-        paths = [f"{self.path(name)}/{p['dir']}" for p in state["parts"]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.parquet(self.path(name)).drop(BATCH)
 
     def register_views(self, names: Sequence[str], prefix: str = "") -> None:
         """Make tables readable in SQL as ``prefix`` plus their name. A view shows
-        the table as committed now; register again after a later write."""
+        the files of now; register again after a later write."""
         for name in names:
             self.read(name).createOrReplaceTempView(f"{prefix}{name}")
 
-    def tags(self, name: str) -> set[str]:
-        state = self._state(name)
-        return {p["tag"] for p in state["parts"] if p.get("tag")} if state else set()
-
-    # -- writing -------------------------------------------------------------------
-
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` to a new, not yet visible data folder; returns its name."""
-        folder = f"data-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
-        return folder
-
-    def staged(self, name: str, folder: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path(name)}/{folder}")
-
-    def discard(self, name: str, folder: str) -> None:
-        """Remove a staged folder this run wrote and decided not to commit."""
-        files.delete_own(self.spark, f"{self.path(name)}/{folder}")
-
-    def commit(
-        self,
-        name: str,
-        folder: str,
-        mode: str = "append",
-        schema: T.StructType | None = None,
-        tag: str | None = None,
-    ) -> None:
-        """Make a staged folder visible. ``append`` adds it to the table;
-        ``overwrite`` makes it the table's only contents. A ``tag`` (such as a
-        stream batch id) replaces an earlier part with the same tag, so
-        replaying a tagged write is idempotent."""
-        state = self._state(name)
-        parts = [] if (state is None or mode == "overwrite") else list(state["parts"])
-        if tag is not None:
-            parts = [p for p in parts if p.get("tag") != tag]
-        parts.append({"dir": folder, "tag": tag})
-        if schema is None:
-            schema = self.staged(name, folder).schema
-        self._commit(name, parts, schema, None if state is None else state["version"])
-
-    def write(self, name: str, df: DataFrame, mode: str = "append", tag: str | None = None) -> int:
-        """Stage and commit ``df`` in one step; returns the rows written."""
-        folder = self.stage(name, df)
-        rows = self.staged(name, folder, df.schema).count()
-        self.commit(name, folder, mode, schema=df.schema, tag=tag)
-        return rows
+    def write(self, name: str, df: DataFrame, batch: str = "all") -> None:
+        """Make ``df`` the table's rows of this batch, whatever it held before. The
+        table is created if need be. ``df`` may not read the table itself."""
+        self.create(name, df.schema)
+        folder = f"{self.path(name)}/{BATCH}={batch}"
+        if files.exists(self.spark, folder) and df.isEmpty():
+            # A dynamic overwrite leaves a batch alone that gets no rows.
+            df.write.mode("overwrite").parquet(folder)
+            return
+        writer = df.withColumn(BATCH, F.lit(batch)).write.mode("overwrite").partitionBy(BATCH)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))

@@ -11,8 +11,8 @@ left off, without losing or doubling anything:
   (no watermark, so nothing is dropped for lateness).
 * the running aggregates (``running_order``, ``pit_stop_totals``,
   ``live_driver_wins``) emit only the groups a batch changed (update mode);
-  ``publish_updates`` appends those rows, stamped with the batch id, to a
-  changelog table committed per batch (a replayed batch replaces its own
+  ``publish_updates`` writes those rows, stamped with the batch id, to a
+  changelog table partitioned by batch (a replayed batch replaces its own
   earlier attempt), and ``current_view`` reads the latest row per key.
 """
 
@@ -141,25 +141,15 @@ def publish_updates(
     store_dir: str,
     table: str,
     checkpoint_dir: str,
-    keys: Sequence[str],
     available_now: bool = True,
-    compact_every: int = 50,
 ) -> StreamingQuery:
     """Write each batch's changed groups to a changelog table, stamped with
-    the batch id. A batch replayed after a crash replaces its own earlier
-    attempt (the commit is tagged with the batch id), so nothing doubles.
-
-    Every ``compact_every`` batches the changelog is replaced by its current
-    view (one row per key), so reading it costs the number of keys, not the
-    number of batches. A replay that lands after a compaction only repeats
-    rows identical to the compacted ones, which the view reads once.
-    """
+    the batch id. Each batch is a partition of its own, which a replay after a
+    crash replaces, so nothing doubles."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, store_dir)
-        store.write(table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), tag=f"batch-{batch_id}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_changelog(store, table, keys)
+        store.write(table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch=str(batch_id))
 
     _keep_state_on_disk(updates.sparkSession)
     writer = (
@@ -171,27 +161,14 @@ def publish_updates(
     return writer.start()
 
 
-def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row with the highest batch id per key, ``_batch`` kept."""
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("_batch")).alias("v"), F.max("_batch").alias("_batch")
-    )
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], "_batch")
-
-
-def compact_changelog(store: TableStore, table: str, keys: Sequence[str]) -> int:
-    """Replace a changelog table by its latest row per key; returns the rows
-    kept. The new contents are written whole before they replace the old."""
-    return store.write(table, _latest(store.read(table), keys), mode="overwrite")
-
-
 def current_view(spark: SparkSession, store_dir: str, table: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key in a changelog table."""
+    """The latest row of every key in a changelog table: that of the highest batch."""
     store = TableStore(spark, store_dir)
     if not store.exists(table):
         raise FileNotFoundError(f"no changelog {table} in {store_dir}")
-    return _latest(store.read(table), keys).drop("_batch")
+    log = store.read(table)
+    values = [c for c in log.columns if c not in keys and c != "_batch"]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("v")).select(*keys, "v.*")
 
 
 # -- whole runs ----------------------------------------------------------------------
@@ -205,20 +182,20 @@ def run_lap_ingest(spark: SparkSession, data_dir: str, root: str, max_files_per_
 
 def run_running_order(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     laps = table_stream(spark, data_dir, "lap_times", max_files_per_trigger)
-    _finish(publish_updates(running_order(laps), f"{root}/views", "running_order", f"{root}/checkpoints/running_order", RACE_DRIVER))
+    _finish(publish_updates(running_order(laps), f"{root}/views", "running_order", f"{root}/checkpoints/running_order"))
     return current_view(spark, f"{root}/views", "running_order", RACE_DRIVER)
 
 
 def run_pit_stop_totals(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     stops = table_stream(spark, data_dir, "pit_stops", max_files_per_trigger)
-    _finish(publish_updates(pit_stop_totals(stops), f"{root}/views", "pit_stop_totals", f"{root}/checkpoints/pit_stop_totals", RACE_DRIVER))
+    _finish(publish_updates(pit_stop_totals(stops), f"{root}/views", "pit_stop_totals", f"{root}/checkpoints/pit_stop_totals"))
     return current_view(spark, f"{root}/views", "pit_stop_totals", RACE_DRIVER)
 
 
 def run_driver_wins(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     results = table_stream(spark, data_dir, "results", max_files_per_trigger)
     drivers = spark.read.parquet(raw_path(data_dir, "drivers"))
-    _finish(publish_updates(live_driver_wins(results), f"{root}/views", "driver_wins", f"{root}/checkpoints/driver_wins", ["driverId"]))
+    _finish(publish_updates(live_driver_wins(results), f"{root}/views", "driver_wins", f"{root}/checkpoints/driver_wins"))
     wins = current_view(spark, f"{root}/views", "driver_wins", ["driverId"])
     return wins.join(drivers.select("driverId", "forename", "surname"), "driverId", "left").select(
         "driverId", "forename", "surname", "victories"

@@ -124,8 +124,8 @@ def test_refresh_logs_each_change_once(spark, tmp_path):
     columns = "id bigint, place int, speed double"
     store.write("t", spark.createDataFrame([(1, 1, float("nan")), (2, 2, None), (3, 3, 1.0)], columns))
     export = spark.createDataFrame([(1, 1, float("nan")), (2, 5, None), (4, 4, 1.0)], columns)
-    changes = refresh_keyed(store, "t", export, "id", "place", "log")
+    changes = refresh_keyed(store, "t", export, "id", "place", "log", "first")
     assert_rows_equal(rows_of(changes), [(2, "changed", 2, 5), (3, "removed", 3, None), (4, "added", None, 4)])
-    assert refresh_keyed(store, "t", export, "id", "place", "log").isEmpty()
+    assert refresh_keyed(store, "t", export, "id", "place", "log", "second").isEmpty()
     assert_rows_equal(rows_of(store.read("t")), rows_of(export))
     assert store.read("log").count() == 3

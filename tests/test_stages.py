@@ -158,14 +158,15 @@ def test_reload_after_stop_equals_one_load(spark, load_input, tmp_path, stop_aft
     stages.load_source_tables(spark, load_input, once).collect()
     expected = rows_of(stages.source_table_rows(spark, once))
     again = str(tmp_path / "again")
-    # A stopped run: the first tables loaded, the next one written but not committed.
+    # A stopped run: the first tables loaded, the next one still in Spark's staging folder.
     if stop_after:
         stages.load_source_tables(spark, load_input, again, LOAD_ORDER[:stop_after]).collect()
     if mid:
         name = LOAD_ORDER[stop_after]
         store = TableStore(spark, again)
         store.create(name, TABLES[name].source_schema)
-        store.stage(name, stages.typed_source(name, read_export(spark, stages.export_path(load_input, name))))
+        batch = stages.typed_source(name, read_export(spark, stages.export_path(load_input, name)))
+        batch.write.parquet(f"{store.path(name)}/.spark-staging-x/load_batch=x")
         assert store.read(name).count() == 0
     stages.load_source_tables(spark, load_input, again).collect()
     stages.load_source_tables(spark, load_input, again).collect()
@@ -175,7 +176,7 @@ def test_reload_after_stop_equals_one_load(spark, load_input, tmp_path, stop_aft
 def test_append_refuses_conflicting_batch(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     base = spark.createDataFrame([(1, "a")], "id bigint, v string")
-    store.write("t", base, mode="overwrite")
+    store.write("t", base)
     conflict = spark.createDataFrame([(2, "b"), (2, "c")], "id bigint, v string")
     assert stages.append_keyed(store, "t", conflict, ["id"]) == ("refused", 1)
     repeats = spark.createDataFrame([(2, "b"), (2, "b")], "id bigint, v string")

@@ -100,32 +100,12 @@ def test_final_tables_match_reference_sql(spark, sf01, duck_sf01, tmp_path, runn
     assert_matches_sql(runner(spark, sf01, str(tmp_path / "r")), duck_sf01, sql)
 
 
-def test_changelog_compaction_keeps_the_view(spark, tmp_path):
+def test_a_replayed_batch_replaces_its_rows(spark, tmp_path):
     from paddock.sources.tables import TableStore
 
     store = TableStore(spark, str(tmp_path))
-    for batch, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30), (1, 12)]]):
+    for batch, rows in [(0, [(1, 10), (2, 20)]), (1, [(1, 11)]), (10, [(3, 30), (1, 12)]), (2, [(1, 9)]), (1, [(1, 11)])]:
         df = spark.createDataFrame(rows, "k bigint, v bigint")
-        store.write("log", df.withColumn("_batch", F.lit(batch).cast("bigint")), tag=f"batch-{batch}")
-    before = sorted(rows_of(race_feed.current_view(spark, str(tmp_path), "log", ["k"])))
-    assert before == [(1, 12), (2, 20), (3, 30)]
-    assert race_feed.compact_changelog(store, "log", ["k"]) == 3
-    assert sorted(rows_of(race_feed.current_view(spark, str(tmp_path), "log", ["k"]))) == before
-
-
-def test_compaction_inside_a_stream(spark, sf01, tmp_path):
-    def runner(spark, data_dir, root, files):
-        stops = race_feed.table_stream(spark, data_dir, "pit_stops", files)
-        race_feed._finish(
-            race_feed.publish_updates(
-                race_feed.pit_stop_totals(stops), f"{root}/views", "t", f"{root}/ck", race_feed.RACE_DRIVER,
-                compact_every=2,
-            )
-        )
-        return race_feed.current_view(spark, f"{root}/views", "t", race_feed.RACE_DRIVER)
-
-    got, full = _run_in_two_goes(spark, runner, tmp_path, sf01, "pit_stops", parts=5)
-    expected = full.distinct().groupBy("raceId", "driverId").agg(
-        F.count_distinct("stop").alias("stops"), F.sum("milliseconds").alias("total_ms")
-    )
-    assert_rows_equal(rows_of(got), rows_of(expected))
+        store.write("log", df.withColumn("_batch", F.lit(batch).cast("bigint")), batch=str(batch))
+    assert store.read("log").count() == 6
+    assert sorted(rows_of(race_feed.current_view(spark, str(tmp_path), "log", ["k"]))) == [(1, 12), (2, 20), (3, 30)]
