@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.llm.rows import named, whole_row
 from paddock.llm.runs import marking_last, starts_of, whole_runs
 from paddock.llm.staging import settled
 from paddock.llm.words import BLANKS, LOWER, utf8
@@ -112,7 +113,7 @@ def repeated_line_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     share an id but not a text.
     """
     source = docs.select(
-        F.coalesce(F.col(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"), F.xxhash64(text).alias("text_key"), F.col(text)
+        F.coalesce(named(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"), F.xxhash64(named(text)).alias("text_key"), named(text)
     )
     places = settled(source.mapInArrow(lambda batches: _line_rows(batches, shortest), PLACES), "line_places")
     order = [F.col("high"), F.col("low"), F.col("holder").desc()]
@@ -137,14 +138,13 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     replaced.
     """
     bitmaps = repeated_line_bitmaps(docs, doc_id, text, shortest, fewest)
-    columns = [F.col(c) for c in docs.columns]
     keyed = docs.select(
-        F.struct(*columns).alias("_row"),
-        F.col(text).alias("_text"),
-        F.coalesce(F.col(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"),
-        F.xxhash64(text).alias("text_key"),
+        whole_row(docs).alias("_row"),
+        named(text).alias("_text"),
+        F.coalesce(named(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"),
+        F.xxhash64(named(text)).alias("text_key"),
     )
-    slim = keyed.withColumn("_row", F.col("_row").dropFields(text)) if len(docs.columns) > 1 else keyed
+    slim = keyed.withColumn("_row", F.col("_row").dropFields(f"`{text}`")) if len(docs.columns) > 1 else keyed
     applied = slim.join(bitmaps, ["holder", "text_key"], "left").withColumn("_new", _applied("_text", "keep"))
     kept = [F.col("_new.text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return applied.select(*kept, F.col("_new.n_lines").alias("n_lines"), F.col("_new.n_dropped").alias("n_dropped"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paddock.llm.rows import named, whole_row
 from paddock.llm.staging import settled
 from paddock.llm.words import WORD
 
@@ -56,9 +57,9 @@ def water_filled(sources: DataFrame, share: float, most_epochs: int) -> DataFram
     return sources.withColumn("target", target.cast("double"))
 
 
-def _draw(doc_id: str, seed: int) -> Column:
+def _draw(doc_id: str, text: str, seed: int) -> Column:
     """A document's place in the seeded shuffle: 53 bits."""
-    return F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11)
+    return F.shiftrightunsigned(F.xxhash64(named(doc_id), named(text), F.lit(seed)), 11)
 
 
 def mix_plan(
@@ -77,7 +78,7 @@ def mix_plan(
     Words are summed over slots first, and only the slot with the cut is ordered, so
     no task sees a whole source.
     """
-    sizes = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"), _draw(doc_id, seed).alias("draw"))
+    sizes = docs.select(named(doc_id).alias("doc_id"), named(source).alias("source"), word_count(named(text)).alias("size"), _draw(doc_id, text, seed).alias("draw"))
     sizes = settled(sizes, "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     weighed = settled(ranked_weights(totals, weights), "weights")
@@ -102,9 +103,9 @@ def mix_plan(
 def with_epochs(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` (with ``source`` and ``draw``) and the plan's ``source_size``, ``target``,
     and ``epochs``: how often the mix takes each row."""
-    named = plan.withColumnRenamed("source", "_name")
+    owed = plan.withColumnRenamed("source", "_name")
     epochs = F.col("whole") + F.when(F.col("draw") <= F.col("cut"), 1).otherwise(0)
-    joined = rows.join(named, F.col("source").eqNullSafe(F.col("_name")))
+    joined = rows.join(owed, F.col("source").eqNullSafe(F.col("_name")))
     return joined.withColumn("epochs", epochs).drop("_name", "whole", "cut", "draw")
 
 
@@ -112,11 +113,11 @@ def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: s
     """The mix itself: the rows of ``docs``, each as often as it is taken.
 
     Options are those of ``mix_plan``. A missing text has no words; a missing source is
-    a source of its own; a source without words is not taken. Rows that share an id
-    share their place in the shuffle, so they are taken or left together. Columns keep
+    a source of its own; a source without words is not taken. Rows that share id
+    and text share their place in the shuffle, so they are taken or left together. Columns keep
     their names and order, whatever they are called.
     """
     _, plan = mix_plan(docs, doc_id=doc_id, text=text, source=source, **options)
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(source).alias("source"), _draw(doc_id, options.get("seed", 1)).alias("draw"))
+    rows = docs.select(whole_row(docs).alias("_row"), named(source).alias("source"), _draw(doc_id, text, options.get("seed", 1)).alias("draw"))
     taken = with_epochs(rows, plan).filter("epochs > 0")
     return taken.select("_row", F.explode(F.sequence(F.lit(1), "epochs"))).select("_row.*")

@@ -121,13 +121,27 @@ def parts_needed(router: Router, vectors: np.ndarray, k: int, recall: float) ->
 
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """All inner products, each summed component by component."""
-    total = np.zeros((len(queries), len(vectors)))
+    """The inner products of vectors row by row, each summed component by component."""
+    total = np.zeros(len(queries))
     for q, v in zip(queries.T, vectors.T):
-        total += q[:, None] * v[None, :]
+        total += q * v
     return total
 
 
+def shortlist(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row numbers that hold the ``k`` nearest vectors of each query, pairs in
+    ``own`` left out.
+
+    A matrix product adds up in another order than ``inner_products``. What can be among
+    the nearest once scored exactly lies within twice the largest rounding error.
+    """
+    scores = queries @ vectors.T
+    scores[own] = -np.inf
+    margin = 4 * queries.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    edge = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(queries), -np.inf)
+    return np.nonzero((scores >= (edge - margin)[:, None]) & (scores > -np.inf))
+
+
 def _scored(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest vectors of each query within one group of rows."""
     vectors, queries = rows[~rows["query"]].sort_values("vec_id"), rows[rows["query"]]
@@ -136,13 +150,13 @@ def _scored(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     ids, asked = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     table, found = np.stack(vectors["vector"].tolist()), []
     for at in range(0, len(queries), 250):
-        scores = inner_products(np.stack(queries["vector"].iloc[at : at + 250].tolist()), table)
-        for query, row in zip(asked[at : at + 250], scores):
-            row[ids == query] = -np.inf
-            edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-            sure, tied = np.flatnonzero(row > edge), np.flatnonzero((row == edge) & (row > -np.inf))
-            best = np.concatenate([sure, tied[: k - len(sure)]])
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": row[best]}))
+        some, names = np.stack(queries["vector"].iloc[at : at + 250].tolist()), asked[at : at + 250]
+        query, near = shortlist(some, table, names[:, None] == ids[None, :], k)
+        score = inner_products(some[query], table[near])
+        order = np.lexsort((ids[near], -score, query))
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        best = order[place < k]
+        found.append(pd.DataFrame({"query_id": names[query[best]], "vec_id": ids[near[best]], "score": score[best]}))
     return pd.concat(found)
 
 

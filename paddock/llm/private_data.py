@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.rows import named
+
 THRESHOLD = 0.5
 NEARBY_WORDS = 0.3
 # Code points before and after a span in which words count as nearby.
@@ -185,7 +187,7 @@ def with_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
     A column ``private`` of the input is replaced.
     """
     columns = [c for c in docs.columns if c != "private"]
-    rows = docs.select(F.struct(*columns).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    rows = docs.select(F.struct(*map(named, columns)).alias("_row"), F.coalesce(named(text), F.lit("")).alias("_text"))
     searched = rows.select(
         "_row",
         *[F.when(F.col("_text").rlike(k.hint), F.regexp_extract_all("_text", F.lit(k.pattern), F.lit(0))).alias(f"_match_{i}") for i, k in enumerate(KINDS)],

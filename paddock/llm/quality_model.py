@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.rows import named
 from paddock.llm.words import utf8
 
 FEATURES = (
@@ -162,4 +163,4 @@ def with_quality_score(docs: DataFrame, model: AdditiveModel, text: str = "text"
         return pd.Series(shared.value.score(rows))
 
     columns = [c for c in docs.columns if c != "score"]
-    return docs.select(*columns, score(F.col(text)).alias("score"))
+    return docs.select(*map(named, columns), score(named(text)).alias("score"))

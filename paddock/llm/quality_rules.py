@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from paddock.llm.rows import named
 from paddock.llm.words import utf8
 
 SYMBOLS = "#*$%&|<>"
@@ -154,7 +155,7 @@ def language_profiles(
     What reaches the driver is ``n_common`` words and seven classes for each language.
     Documents without a language form one of their own.
     """
-    counts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text)).mapInArrow(
+    counts = docs.select(named(lang).cast("string").alias("lang"), named(text)).mapInArrow(
         lambda batches: _counted(batches, fewest_words, most_repeated), "lang string, part string, name string, n long"
     )
     totals = counts.groupBy("lang", "part", "name").agg(F.sum("n").alias("n"))
@@ -226,7 +227,8 @@ def with_quality_rules(
 
     new = {*RULES.names, "base_failed", "kept"}
     columns = [c for c in docs.columns if c not in new]
-    found = docs.select(*columns, rules(F.col(text), F.col(lang).cast("string")).alias("_rules")).select(*columns, "_rules.*")
+    packed = docs.select(F.struct(*map(named, columns)).alias("row"), rules(named(text), named(lang).cast("string")).alias("found"))
+    found = packed.select("row.*", "found.*")
     failed = (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     far = (F.col("class_distance") > class_limit) | ((F.col("word_distance") > word_limit) & (F.col("n_words") >= word_guard))
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce(far, F.lit(False)))

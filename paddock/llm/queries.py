@@ -82,7 +82,8 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's best piece ids, the runner-up, and whether the ids give the text
     back."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = pieces.encoded(docs, pieces.read_model(spark)).drop("text")
+    model = pieces.read_model(spark)
+    found = pieces.encoded(docs, model, scores=pieces.learnt_scores(docs, model)).drop("text")
     return found.withColumn("n_pieces", F.size("ids").cast("long"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
+from paddock.llm.rows import named, whole_row
 from paddock.llm.runs import starts_of, whole_runs
 from paddock.llm.staging import settled
 from paddock.llm.words import LOWER, utf8
@@ -68,7 +69,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) ->
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(fingerprint(t, shingle)) for t in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", prints(F.col(text)))
+    return docs.withColumn("fingerprint", prints(named(text)))
 
 
 def _probes(marks: DataFrame) -> DataFrame:
@@ -135,6 +136,14 @@ def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def _grouped(marks: DataFrame, most: int) -> DataFrame:
+    """``marks``, one row per fingerprint, with the ``group`` that each belongs to."""
+    nodes = marks.withColumn("node", F.col("fingerprint"))
+    probes = _probes(nodes).repartition("half").sortWithinPartitions("half")
+    links = probes.mapInArrow(lambda batches: _meet(batches, most), "a long, b long")
+    return settled(nodes.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")), "groups")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, most: int = 3) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -142,18 +151,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked; ``component_id`` is the smallest ``doc_id`` that a document reaches over
     links, itself included. Equal fingerprints are one node, so thousands of copies
     cost one comparison. Texts without words share fingerprint zero and are linked
-    like any other. Rows without a ``doc_id`` form no links of their own and take the
-    group of their fingerprint, if it has one. Repeated rows are returned as often
-    as they occur.
+    like any other. Rows without a ``doc_id`` link others, too; a group of nothing else has
+    no ``component_id``. Repeated rows are returned as often as they occur.
     """
     if not 0 <= most <= 3:
         raise ValueError("two halves with one-bit neighbourhoods find differences of 0 to 3 bits")
-    prints = settled(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text")), "_text", shingle).drop("_text"), "fingerprints")
-    marks = settled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "marks")
-    probes = _probes(marks.filter(F.col("node").isNotNull())).repartition("half").sortWithinPartitions("half")
-    links = probes.mapInArrow(lambda batches: _meet(batches, most), "a long, b long")
-    groups = marks.join(components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    prints = settled(with_fingerprints(docs.select(named(doc_id).alias("doc_id"), named(text).alias("_text")), "_text", shingle).drop("_text"), "fingerprints")
+    marks = settled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "marks")
+    groups = _grouped(marks, most)
+    first = groups.groupBy("group").agg(F.min("first").alias("component_id"))
+    found = groups.join(first, "group").select("fingerprint", "component_id")
+    return prints.join(found, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, most: int = 3) -> DataFrame:
@@ -166,14 +174,12 @@ def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     if not 0 <= most <= 3:
         raise ValueError("two halves with one-bit neighbourhoods find differences of 0 to 3 bits")
     keyed = docs.select(
-        F.coalesce(F.col(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"), F.xxhash64(text).alias("text_key"),
-        F.col(text).alias("_text"), F.struct(*docs.columns).alias("_row"),
+        F.coalesce(named(doc_id).cast("long"), F.expr(f"bigint('{NO_ID}')")).alias("holder"), F.xxhash64(named(text)).alias("text_key"),
+        named(text).alias("_text"), whole_row(docs).alias("_row"),
     )
     prints = with_fingerprints(keyed.select("holder", "text_key", "_text"), "_text", shingle).drop("_text")
     first = F.min(F.struct((F.col("holder") == NO_ID).alias("unnamed"), "holder", "text_key"))
-    marks = settled(prints.groupBy("fingerprint").agg(first.alias("first")).withColumn("node", F.col("fingerprint")), "marks")
-    probes = _probes(marks).repartition("half").sortWithinPartitions("half")
-    links = probes.mapInArrow(lambda batches: _meet(batches, most), "a long, b long")
-    groups = marks.join(components(links), "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    marks = settled(prints.groupBy("fingerprint").agg(first.alias("first")), "marks")
+    groups = _grouped(marks, most).groupBy("group").agg(F.min("first").alias("first"))
     rows = keyed.groupBy("holder", "text_key").agg(F.min("_row").alias("_row"))
     return rows.join(groups.select("first.holder", "first.text_key"), ["holder", "text_key"], "left_semi").select("_row.*")
