@@ -12,7 +12,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, profiles, publish, quality, quarantine, seasons, stages, summaries, timing, warehouse
+from paddock.plans import (
+    analytics,
+    form,
+    people,
+    places,
+    profiles,
+    publish,
+    quality,
+    quarantine,
+    reports,
+    seasons,
+    stages,
+    summaries,
+    timing,
+    warehouse,
+)
 from paddock.schemas import LOAD_ORDER
 from paddock.session import run_dir
 from paddock.sources.raw import RaceData
@@ -154,6 +169,14 @@ def stream_pit_stop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_feed.run_pit_stop_totals(spark, data_dir, run_dir(spark, "stream_pit_stop_totals"))
 
 
+def stream_pit_lane_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_feed.run_pit_lane_load(spark, data_dir, run_dir(spark, "stream_pit_lane_load"))
+
+
+def stream_slowed_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_feed.run_slowed_field(spark, data_dir, run_dir(spark, "stream_slowed_field"))
+
+
 def stream_driver_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_feed.run_driver_wins(spark, data_dir, run_dir(spark, "stream_driver_wins"))
 
@@ -182,6 +205,24 @@ season_champions = _on_tables(seasons.season_champions)
 winning_streaks = _on_tables(seasons.winning_streaks)
 teammate_ranking = _on_tables(seasons.teammate_ranking)
 predict_finishing_order = _on_tables(seasons.predict_finishing_order)
+title_odds = _on_tables(reports.title_odds)
+pre_race_form = _on_tables(form.pre_race_form)
+caution_stops = _on_tables(form.caution_stops)
+points_with_subtotals = _on_tables(reports.points_with_subtotals)
+nearest_circuits = _on_tables(places.nearest_circuits)
+shorter_calendar = _on_tables(places.shorter_calendar)
+
+
+def drivers_in_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a sketch of each year's drivers, then count every span of years from those."""
+    store = TableStore(spark, f"{run_dir(spark, 'drivers_in_any_span')}/tables")
+    people.store_driver_sketches(_t(spark, data_dir), store)
+    return people.drivers_in_any_span(store)
+
+
+def race_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON record per race, and return them."""
+    return reports.publish_race_documents(_t(spark, data_dir), f"{run_dir(spark, 'race_documents')}/races")
 
 
 def _load_with_quarantine(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

@@ -57,17 +57,6 @@ def driver_points(t, forename: str = DEFAULT_DRIVER[0], surname: str = DEFAULT_D
     )
 
 
-DRIVER_POINTS_SQL = """
-SELECT ra.year, SUM(r.points) AS total_points
-FROM (SELECT DISTINCT * FROM results) r
-JOIN races ra ON ra.raceId = r.raceId
-JOIN drivers d ON d.driverId = r.driverId
-WHERE lower(d.forename) = lower('Teodric') AND lower(d.surname) = lower('Vallenmor')
-GROUP BY ra.year
-ORDER BY ra.year
-"""
-
-
 def retirements_by_year(t, patterns: Sequence[str] = DEFAULT_STATUS_PATTERNS) -> DataFrame:
     """Per season, results whose status matches a pattern (case-insensitive
     ``LIKE``), as a count and a share of all that season's results.

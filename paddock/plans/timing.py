@@ -343,19 +343,26 @@ FROM l JOIN b ON b.circuitId = l.circuitId AND b.best = l.milliseconds
 
 def pit_stop_strategy(t) -> DataFrame:
     """Per race and number of stops: how many drivers made that many pit
-    stops (distinct stop numbers per driver). Two partial aggregates, the
-    second over one row per (race, driver)."""
+    stops (distinct stop numbers per driver). Drivers with a result but no stop
+    count as 0 stops in races whose stops were recorded."""
     per_driver = (
         t.pit_stops.select("raceId", "driverId", "stop")
         .groupBy("raceId", "driverId")
         .agg(F.count_distinct("stop").alias("stops"))
     )
-    return per_driver.groupBy("raceId", "stops").agg(F.count(F.lit(1)).alias("drivers"))
+    recorded = per_driver.select("raceId").distinct()
+    raced = t.results.select("raceId", "driverId").distinct().join(recorded, "raceId", "left_semi")
+    stopped = raced.join(per_driver, ["raceId", "driverId"], "full").withColumn("stops", F.coalesce("stops", F.lit(0).cast("long")))
+    return stopped.groupBy("raceId", "stops").agg(F.count(F.lit(1)).alias("drivers"))
 
 
 PIT_STOP_STRATEGY_SQL = """
 SELECT raceId, stops, COUNT(*) AS drivers
-FROM (SELECT raceId, driverId, COUNT(DISTINCT stop) AS stops FROM pit_stops GROUP BY raceId, driverId)
+FROM (SELECT raceId, driverId, COUNT(DISTINCT stop) AS stops
+      FROM (SELECT raceId, driverId, stop FROM pit_stops
+            UNION ALL
+            SELECT raceId, driverId, NULL FROM results WHERE raceId IN (SELECT raceId FROM pit_stops))
+      GROUP BY raceId, driverId)
 GROUP BY raceId, stops
 """
 

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from paddock.sources import files
 
+# Values may hold line breaks, so each file is read by one task. Exports are therefore
+# written in files of this many rows at the most.
+ROWS_PER_FILE = 500_000
+
 CSV_WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
     "header": "true",
     "quote": '"',
     "escape": '"',

@@ -18,23 +18,28 @@ left off, without losing or doubling anything:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from paddock.functions.dates import to_date_strict
 from paddock.functions.numbers import is_number_win
 from paddock.operators.dedup import LAP_KEY
-from paddock.schemas import SPARK_TYPES, TABLES
 from paddock.session import DEFAULT_CONF
 from paddock.sources import files
-from paddock.sources.raw import raw_path
+from paddock.sources.raw import RaceData, raw_path, raw_schema
 from paddock.sources.tables import TableStore
 
 
 RACE_DRIVER = ["raceId", "driverId"]
+# A stop's clock time.
+STOP_CLOCK = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+SLOWED = "raceId long, lap int, drivers long, lap_pace double, race_pace double"
 
 # Files in one micro-batch. A large backlog is consumed whole, in many batches, so
 # a failure costs one of them.
@@ -49,10 +54,6 @@ def _keep_state_on_disk(spark: SparkSession) -> None:
     spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
 
 
-def raw_schema(table: str) -> T.StructType:
-    return T.StructType([T.StructField(c, SPARK_TYPES[t](), True) for c, t in TABLES[table].raw])
-
-
 def table_stream(
     spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -136,6 +137,57 @@ def live_driver_wins(results: DataFrame) -> DataFrame:
     return wins.groupBy("driverId").agg(F.count(F.lit(1)).alias("victories"))
 
 
+def pit_lane_load(stops: DataFrame, races: DataFrame, late_by: str = "400 days") -> DataFrame:
+    """Pit stops in each ten minutes of a race, by the race's date and the stop's clock time.
+
+    A stop may arrive ``late_by`` after newer ones. Older windows, and the memory of rows
+    seen, are dropped from the state. Moments are kept as seconds of UTC, so the session's
+    time zone changes nothing.
+    """
+    day = F.unix_date(to_date_strict("date"))
+    dated = stops.join(races.select("raceId", day.alias("day")).filter("day IS NOT NULL"), "raceId")
+    parts = [F.regexp_extract("time", STOP_CLOCK, i).cast("long") for i in (1, 2, 3)]
+    timed = dated.filter(F.col("time").rlike(STOP_CLOCK)).withColumn(
+        "moment", F.timestamp_seconds(F.col("day").cast("long") * 86400 + parts[0] * 3600 + parts[1] * 60 + parts[2])
+    )
+    known = timed.withWatermark("moment", late_by).dropDuplicates([*stops.columns, "moment"])
+    counted = known.groupBy("raceId", F.window("moment", "10 minutes").alias("window")).agg(F.count(F.lit(1)).alias("stops"))
+    minute = F.pmod(F.unix_seconds("window.start"), F.lit(86400)) / 60
+    return counted.select("raceId", F.format_string("%02d:%02d", F.floor(minute / 60), F.floor(minute % 60)).alias("window_start"), "stops")
+
+
+def _slowed_laps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One race's open warnings after a batch, and a row without a lap that stands for the
+    race itself. The state holds driver, lap and time of each lap seen."""
+    held = np.frombuffer(state.get[0], np.int64).reshape(-1, 3) if state.exists else np.zeros((0, 3), np.int64)
+    new = [b.loc[b["milliseconds"].notna(), ["driverId", "lap", "milliseconds"]].to_numpy(np.int64) for b in batches]
+    laps = np.unique(np.concatenate([held, *new]), axis=0)
+    state.update((laps.tobytes(),))
+    paces = pd.DataFrame(laps, columns=["driver", "lap", "ms"]).groupby("lap")["ms"].agg(["count", "median"])
+    race = paces["median"].median()
+    slow = paces[paces["median"] * 5 >= race * 6]
+    yield pd.DataFrame({
+        "raceId": key[0], "lap": pd.array([None, *slow.index], "Int32"), "drivers": pd.array([None, *slow["count"]], "Int64"),
+        "lap_pace": [np.nan, *slow["median"]], "race_pace": race,
+    })
+
+
+def slowed_field(laps: DataFrame) -> DataFrame:
+    """Laps on which the whole field is slowed, by the rule of ``neutralised_laps``, for each
+    race that a batch brings laps of. All its open warnings come again each time, so one
+    that is missing is withdrawn. The state holds a race's laps."""
+    return laps.select("raceId", "driverId", "lap", "milliseconds").groupBy("raceId").applyInPandasWithState(
+        _slowed_laps, SLOWED, "laps binary", "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def open_warnings(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    """The warnings of each race's latest batch."""
+    log = TableStore(spark, store_dir).read(table)
+    latest = log.groupBy("raceId").agg(F.max("_batch").alias("_batch"))
+    return log.join(latest, ["raceId", "_batch"]).filter("lap IS NOT NULL").drop("_batch")
+
+
 def publish_updates(
     updates: DataFrame,
     store_dir: str,
@@ -202,6 +254,19 @@ def run_driver_wins(spark: SparkSession, data_dir: str, root: str, max_files_per
     )
 
 
+def run_pit_lane_load(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    stops = table_stream(spark, data_dir, "pit_stops", max_files_per_trigger)
+    races = RaceData(spark, data_dir).races
+    _finish(publish_updates(pit_lane_load(stops, races), f"{root}/views", "pit_lane_load", f"{root}/checkpoints/pit_lane_load"))
+    return current_view(spark, f"{root}/views", "pit_lane_load", ["raceId", "window_start"])
+
+
+def run_slowed_field(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    laps = table_stream(spark, data_dir, "lap_times", max_files_per_trigger)
+    _finish(publish_updates(slowed_field(laps), f"{root}/views", "slowed_field", f"{root}/checkpoints/slowed_field"))
+    return open_warnings(spark, f"{root}/views", "slowed_field")
+
+
 # Reference SQL for the tables each feed ends with once its input is consumed.
 
 STREAM_LAP_TIMES_INGEST_SQL = """

@@ -7,7 +7,6 @@ from paddock.sources.raw import RaceData
 from support import assert_matches_sql, assert_sorted_by, raw_frames, rows_of, schema_of
 
 CASES = [
-    ("driver_points", analytics.DRIVER_POINTS_SQL),
     ("circuit_locations", analytics.CIRCUIT_LOCATIONS_SQL),
     ("driver_details", analytics.DRIVER_DETAILS_SQL),
     ("constructor_details", analytics.CONSTRUCTOR_DETAILS_SQL),

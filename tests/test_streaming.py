@@ -4,6 +4,7 @@ must end where one batch computation over all the files ends."""
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.functions.dates import to_date_strict
 from paddock.functions.numbers import is_number_win
 from paddock.streaming import race_feed
 from support import assert_rows_equal, rows_of
@@ -109,3 +110,29 @@ def test_a_replayed_batch_replaces_its_rows(spark, tmp_path):
         store.write("log", df.withColumn("_batch", F.lit(batch).cast("bigint")), batch=str(batch))
     assert store.read("log").count() == 6
     assert sorted(rows_of(race_feed.current_view(spark, str(tmp_path), "log", ["k"]))) == [(1, 12), (2, 20), (3, 30)]
+
+
+def test_slowed_field_restart(spark, sf01, tmp_path):
+    from paddock.plans.timing import neutralised_laps
+    from paddock.sources.raw import FrameSet
+
+    got, full = _run_in_two_goes(spark, race_feed.run_slowed_field, tmp_path, sf01, "lap_times")
+    expected = rows_of(neutralised_laps(FrameSet(spark, {"lap_times": full})))
+    assert expected
+    assert_rows_equal(rows_of(got), expected)
+
+
+def test_pit_lane_load_restart(spark, sf01, tmp_path):
+    """Files split the stops at random, so many arrive late; none may count twice, and what
+    is timely must count."""
+    got, full = _run_in_two_goes(spark, race_feed.run_pit_lane_load, tmp_path, sf01, "pit_stops", static=("races",))
+    dated = full.distinct().join(spark.read.parquet(f"{sf01}/races.parquet").select("raceId", to_date_strict("date").alias("day")), "raceId")
+    windows = dated.filter("day IS NOT NULL AND time IS NOT NULL").groupBy("raceId", F.concat(F.left("time", F.lit(4)), F.lit("0")).alias("start"))
+    every = {(r["raceId"], r["start"]): r["count"] for r in windows.count().collect()}
+    counted = {(r["raceId"], r["window_start"]): r["stops"] for r in got.collect()}
+    assert counted and all(stops <= every[window] for window, stops in counted.items())
+
+
+    # Read as one file, no stop comes after a newer batch.
+    whole = race_feed.run_pit_lane_load(spark, sf01, str(tmp_path / "whole"))
+    assert {(r["raceId"], r["window_start"]): r["stops"] for r in whole.collect()} == every
