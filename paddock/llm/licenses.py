@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.rows import named
 from paddock.llm.staging import settled
 
 SHINGLE, BANDS, ROWS, LEAST = 5, 20, 2, 0.8
@@ -42,6 +43,26 @@ TEMPLATES = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation",
     ),
+    (
+        "AGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "LGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "LGPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -68,7 +89,7 @@ def _let(value: Column, body) -> Column:
 def shingles(text: str) -> Column:
     """Hashes of all runs of five words of a text, in order. Words are letters and
     digits without regard to case."""
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(F.coalesce(named(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     none = F.expr("cast(array() as array<int>)")
     return _let(
         words,
@@ -99,8 +120,9 @@ def license_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id
 
     ``templates`` comes from ``template_table``; it is a list that a person maintains, so its
     shingles fit into an expression. ``held`` is the largest share of a template's
-    shingles found in one place. Missing and short texts hold nothing. Rows that share an
-    id are reported together.
+    shingles found in one place. Where several templates begin at one place, the one held
+    most fully is reported, the longest of equals. Missing and short texts hold nothing.
+    Rows that share an id are reported together.
     """
     known = [(row["template"], row["_hashes"]) for row in templates.select("template", "_hashes").collect()]
     if not known:
@@ -114,7 +136,7 @@ def license_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id
             F.filter(F.transform(hashes, lambda h, i: F.when(h.isin(every), i)), lambda i: i.isNotNull()).alias("hits"),
         ),
     )
-    rows = settled(docs.select(F.col(doc_id).alias("doc_id"), scanned.alias("_scan")).filter(F.size("_scan.hits") > 0), "license_hits")
+    rows = settled(docs.select(named(doc_id).alias("doc_id"), scanned.alias("_scan")).filter(F.size("_scan.hits") > 0), "license_hits")
     rows = rows.select("doc_id", F.col("_scan.hashes").alias("_hashes"), F.col("_scan.hits").alias("_hits"))
 
     sizes = F.array(*[F.lit(size) for size in sorted({len(hashes) for _, hashes in known})])
@@ -124,12 +146,15 @@ def license_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id
     windows = windows.select(
         "doc_id", "_size",
         F.slice("_hashes", F.col("_start") + 1, F.col("_size")).alias("_window"),
+        F.greatest(F.col("_start") - F.col("_step"), F.lit(0)).alias("_first"),
         # What a template may cover if it begins up to one step off.
         F.slice("_hashes", F.greatest(F.col("_start") - F.col("_step"), F.lit(0)) + 1, F.col("_size") + 2 * F.col("_step")).alias("_around"),
     )
-    asked = windows.withColumn("_band", F.explode(bands(F.col("_window")))).select("doc_id", "_size", "_around", "_band.*")
+    asked = windows.withColumn("_band", F.explode(bands(F.col("_window")))).select("doc_id", "_size", "_first", "_around", "_band.*")
     filed = templates.withColumn("_size", F.size("_hashes")).withColumn("_band", F.explode(bands(F.col("_hashes"))))
     filed = filed.select("license", F.array_distinct("_hashes").alias("_template"), "_size", "_band.*")
     share = F.size(F.array_intersect("_template", "_around")) / F.size("_template")
     met = asked.join(F.broadcast(filed), ["_size", "band", "minima"]).withColumn("held", share)
-    return met.filter(F.col("held") >= LEAST).groupBy("doc_id", "license").agg(F.max("held").alias("held"))
+    place = F.col("_first") + F.array_position("_around", F.get(F.array_intersect("_around", "_template"), F.lit(0)))
+    best = met.filter(F.col("held") >= LEAST).groupBy("doc_id", place.alias("place")).agg(F.max(F.struct("held", "_size", "license")).alias("best"))
+    return best.groupBy("doc_id", "best.license").agg(F.max("best.held").alias("held"))

@@ -4,6 +4,8 @@ The index is fitted on a bounded sample: its neighbour graph is cut into balance
 that keep neighbours together, and a small classifier learns which parts a vector's
 neighbours lie in. It then files every vector under its likeliest part and sends a
 query to the likeliest few. There, queries are scored against all vectors, in blocks.
+Where that leaves large parts, each is cut into cells in the same way, by a graph and a
+classifier of its own.
 
 Nearness is the inner product in double precision, summed in the order of the
 components, so equal vectors get equal scores; ties go to the smaller id.
@@ -120,6 +122,54 @@ def parts_needed(router: Router, vectors: np.ndarray, k: int, recall: float) ->
     return min(n_parts, int(np.searchsorted(shares, recall)) + 1)
 
 
+@dataclass
+class Index:
+    """Routers on two levels: to a part, and on to a cell of it.
+
+    ``wanted`` tells how many of the likeliest parts, and of each part's cells, a query
+    searches. A part without a router is a single cell. Cells are numbered through.
+    """
+
+    top: Router
+    wanted: int
+    cells: dict[int, tuple[Router, int]]
+
+    def __post_init__(self) -> None:
+        counts = [self.cells[p][0].weights.shape[1] if p in self.cells else 1 for p in range(self.top.weights.shape[1])]
+        self.first = np.concatenate(([0], np.cumsum(counts)))
+
+    def _cells(self, part: int, vectors: np.ndarray) -> np.ndarray:
+        """The cells of a part in the order in which they suit each vector."""
+        order = self.cells[part][0].parts(vectors) if part in self.cells else np.zeros((len(vectors), 1), np.int64)
+        return order + self.first[part]
+
+    def filed(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell that each vector belongs to."""
+        part, cell = self.top.parts(vectors)[:, 0], np.zeros(len(vectors), np.int64)
+        for p in np.unique(part):
+            cell[part == p] = self._cells(p, vectors[part == p])[:, 0]
+        return cell
+
+    def searched(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The cells to search for each vector: more than wanted, if these hold fewer than
+        ``least`` vectors."""
+        order = self.top.parts(vectors)
+        found: list[list[np.ndarray]] = [[] for _ in vectors]
+        for turn in range(order.shape[1]):
+            open_ = np.array([turn < self.wanted or sum(int(sizes[c].sum()) for c in own) < least for own in found])
+            if not open_.any():
+                break
+            for p in np.unique(order[open_, turn]):
+                rows = np.flatnonzero(open_ & (order[:, turn] == p))
+                cells = self._cells(p, vectors[rows])
+                few = self.cells[p][1] if p in self.cells else 1
+                for row, own in zip(rows, cells):
+                    # What a part's likeliest cells hold may not be enough on its own.
+                    short = least - sum(int(sizes[c].sum()) for c in found[row])
+                    found[row].append(own[: max(few, int(np.searchsorted(np.cumsum(sizes[own]), short)) + 1)])
+        return [np.concatenate(own) for own in found]
+
+
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The inner products of vectors row by row, each summed component by component."""
     total = np.zeros(len(queries))
@@ -160,17 +210,44 @@ def _scored(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found)
 
 
+def _cell_of(index: Index):
+    """A function that files vectors in the index."""
+
+    @F.pandas_udf("int")
+    def cell_of(batch: pd.Series) -> pd.Series:
+        return pd.Series(index.filed(np.stack(batch.tolist())) if len(batch) else [], dtype="int32")
+
+    return cell_of
+
+
+def _fitted_cells(filed: DataFrame, sizes: dict[int, int], part_size: int, sample: int, k: int, recall: float) -> dict[int, tuple[Router, int]]:
+    """A router for the cells of each part, and how many of them a query needs. Each is
+    fitted in a task, on up to ``sample`` vectors."""
+    turn = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("vec_id", "vector")))
+    some = filed.withColumn("turn", turn).filter(F.col("turn") <= sample)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        part, vectors = int(rows["part"].iloc[0]), np.stack(rows["vector"].tolist())
+        router = fit_router(vectors, max(1, sizes[part] // part_size))
+        return pd.DataFrame({"part": [part], "length": [len(router.weights)], "weights": [router.weights.tobytes()], "wanted": [parts_needed(router, vectors, k, recall)]})
+
+    rows = some.groupBy("part").applyInPandas(fit, "part int, length int, weights binary, wanted int").collect()
+    return {row["part"]: (Router(np.frombuffer(row["weights"]).reshape(row["length"], -1)), row["wanted"]) for row in rows}
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
-    part_size: int = 2000, most_parts: int = 256, recall: float = 0.95, sample: int = 8192,
+    part_size: int = 2000, split: int = 256, recall: float = 0.95, sample: int = 8192,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query.
 
     ``queries`` has the same columns as ``vectors``; a query is not its own neighbour. The
-    index has a part for each ``part_size`` vectors, ``most_parts`` at the most, and is
-    fitted on up to ``sample`` vectors; every vector is filed. A query searches as many
-    parts as the sample needs for this ``recall``, and more until they hold ``k`` others.
-    Where vectors form groups that is a few; where they lie evenly, it is most of them.
+    index has a part for each ``part_size`` vectors. From ``split`` parts on it has two levels:
+    ``split`` parts, each cut into cells of that size. Every level is fitted on up to
+    ``sample`` vectors of its own; every vector is filed. A query searches as many parts as
+    the samples need for this ``recall``, and more until they hold ``k`` others. Where vectors
+    form groups that is a few, however many there are. Where they lie evenly it is most of
+    them, so the work then grows with queries times vectors.
 
     Rows take no part if their id is missing, or if the vector is missing, empty, all
     zeros, holds a missing or non-finite component, or differs in length from most. Rows
@@ -191,31 +268,28 @@ def nearest(
     copies = Window.partitionBy("vector").orderBy("vec_id")
     kept = usable(vectors).filter(F.size("vector") == length).distinct().withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     kept = settled(kept.drop("copy"), "vectors")
-    n_parts = max(1, min(most_parts, kept.count() // part_size))
+    n_parts = max(1, kept.count() // part_size)
+    deep = n_parts > split
     rows = kept.orderBy(F.xxhash64("vec_id", "vector")).limit(sample).collect()
     fitted = np.array([row["vector"] for row in rows]).reshape(len(rows), length)
-    router = fit_router(fitted, n_parts)
-    n_parts, wanted = router.weights.shape[1], parts_needed(router, fitted, k, recall)
-    shared = spark.sparkContext.broadcast(router)
-
-    @F.pandas_udf("array<int>")
-    def likeliest(batch: pd.Series) -> pd.Series:
-        if batch.empty:
-            return pd.Series([], dtype=object)
-        return pd.Series(list(shared.value.parts(np.stack(batch.tolist())).astype(np.int32)), dtype=object)
-
-    filed = settled(kept.withColumn("part", F.get(likeliest("vector"), F.lit(0))), "filed")
+    level = recall**0.5 if deep else recall
+    router = fit_router(fitted, min(n_parts, split))
+    index = Index(router, parts_needed(router, fitted, k, level), {})
+    filed = settled(kept.withColumn("part", _cell_of(index)("vector")), "filed")
     sizes = {row["part"]: row["count"] for row in filed.groupBy("part").count().collect()}
+    if deep:
+        index = Index(router, index.wanted, _fitted_cells(filed, sizes, part_size, sample, k, level))
+        filed = settled(kept.withColumn("part", _cell_of(index)("vector")), "filed")
+        sizes = {row["part"]: row["count"] for row in filed.groupBy("part").count().collect()}
+    n_parts = int(index.first[-1])
+    held = np.array([sizes.get(part, 0) for part in range(n_parts)])
 
     @F.pandas_udf("array<int>")
-    def searched(orders: pd.Series) -> pd.Series:
-        def some(order) -> list[int]:
-            held = np.cumsum([sizes.get(int(part), 0) for part in order])
-            return order[: max(wanted, int(np.searchsorted(held, k + 1)) + 1)]
-
-        return orders.map(some)
+    def searched(batch: pd.Series) -> pd.Series:
+        found = index.searched(np.stack(batch.tolist()), held, k + 1) if len(batch) else []
+        return pd.Series([cells.astype(np.int32) for cells in found], dtype=object)
 
-    asked = usable(queries).filter(F.size("vector") == length).withColumn("part", F.explode(searched(likeliest("vector"))))
+    asked = usable(queries).filter(F.size("vector") == length).withColumn("part", F.explode(searched("vector")))
     asked = settled(asked, "queries")
     # Large parts are cut into blocks of queries and of vectors; every pair of blocks meets.
     loads = {row["part"]: row["count"] for row in asked.groupBy("part").count().collect()}

@@ -2,7 +2,7 @@
 
 For each kind a regular expression proposes spans, a validator confirms them (Luhn for
 cards, mod 97 for bank accounts, ranges and lengths elsewhere), and words nearby
-raise their score. Spans that reach ``THRESHOLD`` are reported. Everything runs in
+raise their score. Keys and tokens count as private, too. Spans that reach ``THRESHOLD`` are reported. Everything runs in
 built-in functions on one row at a time, so no text is shuffled.
 """
 
@@ -129,6 +129,11 @@ KINDS = (
         r"(?<![0-9+])(?<![0-9][\x20.()-])(?<![0-9]\)\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
         lambda match: F.lit(True), 0.3, "phone|call|tel|mobile|fax",
     ),
+    Kind(
+        "secret", "[0-9a-f]{32}",
+        r"(?<![0-9A-Za-z])[0-9a-f]{32,128}+(?![0-9A-Za-z])",
+        lambda match: match.rlike("[0-9]") & match.rlike("[a-f]"), 0.3, "token|secret|password|passwd|api.?key|access.?key|credential",
+    ),
 )
 BASE = ("email", "ip", "card", "phone")
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from paddock.llm.rows import named
+from paddock.llm.staging import settled
 from paddock.llm.words import utf8
 
 SYMBOLS = "#*$%&|<>"
@@ -160,11 +161,12 @@ def language_profiles(
     )
     totals = counts.groupBy("lang", "part", "name").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("n"), "name"))
-    top = totals.withColumn("rank", rank).filter(F.col("rank") <= n_common).collect()
-    sizes = {(row["lang"], row["part"]): row["n"] for row in top if row["part"] in ("texts", "words")}
-    large = [name for name, part in sizes if part == "texts" and sizes[name, part] >= least_texts and sizes[name, "words"] >= least_words]
-    langs = {name: i for i, name in enumerate(large)}
-    top = [row for row in top if row["lang"] in langs]
+    totals = settled(totals, "profile_counts")
+    large = totals.groupBy(F.col("lang").alias("name")).agg(*[F.max(F.when(F.col("part") == part, F.col("n"))).alias(part) for part in ("texts", "words")])
+    large = large.filter((F.col("texts") >= least_texts) & (F.col("words") >= least_words))
+    totals = totals.join(large.select(F.col("name").alias("_name")), F.col("lang").eqNullSafe(F.col("_name")), "left_semi")
+    top = totals.withColumn("rank", rank).filter(F.col("rank") <= n_common).orderBy("lang", "part", "rank").collect()
+    langs = {name: i for i, name in enumerate(dict.fromkeys(row["lang"] for row in top))}
     common = {word: i for i, word in enumerate(sorted({row["name"].encode() for row in top if row["part"] == "word"}))}
     classes, words = np.zeros((len(langs), len(CLASSES))), np.zeros((len(langs), len(common) + 1))
     for row in top:

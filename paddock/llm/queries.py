@@ -115,8 +115,9 @@ def target_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document resembles the benchmark's texts word by word, and the tenth of
     the longer documents that a draw by this resemblance takes, in order."""
     docs, target = _table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark")
-    found = resampling.with_importance(docs, target, percent=10, longest=1, buckets=10_000, seed=2024, least_words=20)
-    return found.select("row.doc_id", "n_features", "weight", "score", "rank")
+    scored = resampling.with_importance(docs, target, longest=1, buckets=10_000, seed=2024)
+    slim = scored.select("row.doc_id", "n_words", "n_features", "weight", "score")
+    return resampling.with_rank(slim, "doc_id", percent=10, least_words=20).drop("n_words")
 
 
 def periodic_run_report(docs: DataFrame) -> DataFrame:

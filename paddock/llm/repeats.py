@@ -20,7 +20,7 @@ are compared by the 64-bit digests of phrase and trigger together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -39,7 +39,7 @@ NO_ID = -(1 << 63)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Texts are parsed together until they fill about this many bytes.
 CHUNK = 1 << 17
-# Strings under one trigger are compared in memory up to so many phrases.
+# Strings under one trigger are compared in one place up to so many phrases.
 FEW_PHRASES = 1000
 PHRASES = "trigger long, phrase long, holder long, version long, place int, starts int"
 CUT = T.StructType().add("kept", T.BinaryType()).add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
@@ -144,20 +144,20 @@ def _contents(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     """The bytes of the phrases to take apart, with those their last string needs."""
     for holders, versions, texts, spans in _chunks(batches):
         rows = [
-            (span["trigger"], holder, version, span["place"], text[span["place"] : span["place"] + span["starts"] + length - 1])
+            (span["trigger"], holder, version, span["place"], span["crowded"], text[span["place"] : span["place"] + span["starts"] + length - 1])
             for holder, version, text, own in zip(holders, versions, texts, spans)
             for span in own
         ]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["trigger", "holder", "version", "place", "content"])
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["trigger", "holder", "version", "place", "crowded", "content"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Strings that begin in dictionary phrases, from phrases sorted by trigger and place.
 
     Strings under a trigger of few phrases are settled here, and only those with an
-    earlier twin come out. Under a trigger of many phrases every string comes out with
-    its digest, to be grouped over the cluster.
+    earlier twin come out. Phrases of crowded triggers are spread over all tasks, and
+    every string comes out with its digest, to be grouped over the cluster.
     """
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -168,16 +168,15 @@ def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
     out: list[tuple] = []
     for _, run in groupby(rows, key=itemgetter(0)):
-        held = list(islice(run, FEW_PHRASES + 1))
         seen: set[bytes] = set()
         before = None
-        for _, holder, version, place, content in held if len(held) <= FEW_PHRASES else chain(held, run):
+        for _, holder, version, place, crowded, content in run:
             if (holder, version, place) == before:  # a repeated row of the input
                 continue
             before = holder, version, place
             for i in range(len(content) - length + 1):
                 string = content[i : i + length]
-                if len(held) > FEW_PHRASES:
+                if crowded:
                     digest = xxhash.xxh3_128_digest(string)
                     out.append((holder, version, place + i, *(int.from_bytes(half, "big", signed=True) for half in (digest[:8], digest[8:]))))
                 elif string in seen:
@@ -220,10 +219,14 @@ def repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     order = ["trigger", "phrase", "holder", "version", "place"]
     ranges = parse.repartitionByRange(*order).sortWithinPartitions(*order)
     found = settled(ranges.mapInArrow(_sorted_out, "trigger long, holder long, version long, place int, starts int, apart boolean"), "repeated_phrases")
-    spans = found.filter("apart").groupBy("holder", "version").agg(F.collect_list(F.struct("trigger", "place", "starts")).alias("spans"))
+    apart = found.filter("apart")
+    crowded = apart.groupBy("trigger").count().select("trigger", (F.col("count") > FEW_PHRASES).alias("crowded")).filter("crowded")
+    apart = apart.join(crowded, "trigger", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    spans = apart.groupBy("holder", "version").agg(F.collect_list(F.struct("trigger", "place", "starts", "crowded")).alias("spans"))
     dictionary = source.join(spans, ["holder", "version"]).select("holder", "version", "text", "spans")
-    dictionary = dictionary.mapInArrow(lambda batches: _contents(batches, length), "trigger long, holder long, version long, place int, content binary")
-    dictionary = dictionary.repartition("trigger").sortWithinPartitions("trigger", "holder", "version", "place")
+    dictionary = dictionary.mapInArrow(lambda batches: _contents(batches, length), "trigger long, holder long, version long, place int, crowded boolean, content binary")
+    together = F.when(F.col("crowded"), F.xxhash64("holder", "version", "place")).otherwise(F.col("trigger"))
+    dictionary = dictionary.repartition(together).sortWithinPartitions("trigger", "holder", "version", "place")
     suffixes = settled(dictionary.mapInArrow(lambda batches: _suffixes(batches, length), "holder long, version long, place int, high long, low long"), "suffixes")
     where = F.struct("holder", "version", "place")
     common = suffixes.filter(F.col("high").isNotNull())

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.rows import named, numbered, small_slices, whole_row
+from paddock.llm.staging import settled
 
 # What separates words, once A-Z are lower-cased: ASCII other than digits and letters.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -103,19 +104,17 @@ def luck(key: Column, seed: int) -> Column:
 
 
 def with_importance(
-    docs: DataFrame, target: DataFrame, percent: int = 10, longest: int = 2, buckets: int = 10_000, seed: int = 1,
-    least_words: int = 20, doc_id: str = "doc_id", text: str = "text", target_text: str = "text",
+    docs: DataFrame, target: DataFrame, longest: int = 2, buckets: int = 10_000, seed: int = 1,
+    doc_id: str = "doc_id", text: str = "text", target_text: str = "text",
 ) -> DataFrame:
-    """``row, n_words, n_features, weight, score, rank`` for every row of ``docs``.
+    """``row, n_words, n_features, weight, score`` for every row of ``docs``.
 
-    ``row`` holds the row itself. ``percent`` of the texts with at least ``least_words``
-    words, rounded down, are drawn; ``rank`` counts them from 1, the highest score first,
-    ties by id, and is null for all others. Features are the runs of one to ``longest``
-    words.
+    ``row`` holds the row itself. Features are the runs of one to ``longest`` words;
+    ``weight`` is their mean gain, and ``score`` adds the row's luck.
 
     Missing and empty texts have no features and weight 0. Rows without an id draw their
-    luck by their text, so copies among them share it, and rank after rows with an id. An
-    empty target or corpus counts as even.
+    luck by their text, so copies among them share it. An empty target or corpus counts
+    as even.
     """
     corpus, wanted = bucket_counts(docs, text, longest, buckets), bucket_counts(target, target_text, longest, buckets)
     gains = bucket_gains(corpus, wanted)
@@ -126,18 +125,25 @@ def with_importance(
         return pa.concat_arrays(found or [weighed(texts, gains, longest)])
 
     key = F.coalesce(named(doc_id).cast("string"), F.md5(named(text).cast("string")), F.lit(""))
-    rows = docs.select(
-        whole_row(docs).alias("row"), named(doc_id).alias("id"), luck(key, seed).alias("luck"),
-        parts(named(text).cast("string")).alias("parts"),
-    )
-    rows = rows.select("row", "id", "parts.*", (F.col("parts.weight") + F.col("luck")).alias("score"))
-    short = F.col("n_words") < least_words
-    placed = numbered(rows.withColumn("short", short), "place", F.col("short"), F.desc("score"), F.asc_nulls_last("id"))
-    drawn = placed.filter(~F.col("short")).count() * percent // 100
-    rank = F.when(F.col("place") < drawn, F.col("place") + 1)
-    return placed.select("row", "n_words", "n_features", "weight", "score", rank.alias("rank"))
-
-
-def resampled(docs: DataFrame, target: DataFrame, **options) -> DataFrame:
+    rows = docs.select(whole_row(docs).alias("row"), luck(key, seed).alias("luck"), parts(named(text).cast("string")).alias("parts"))
+    return rows.select("row", "parts.*", (F.col("parts.weight") + F.col("luck")).alias("score"))
+
+
+def with_rank(scored: DataFrame, doc_id: str, percent: int = 10, least_words: int = 20) -> DataFrame:
+    """``scored`` (with ``n_words`` and ``score``) with ``rank``.
+
+    ``percent`` of the rows with at least ``least_words`` words, rounded down, are drawn;
+    ``rank`` counts them from 1, the highest score first, ties by id, rows without one
+    last. It is null for all others. All columns are sorted along, so leave out what
+    isn't needed.
+    """
+    held = settled(scored, "scored").withColumn("short", F.col("n_words") < least_words)
+    placed = numbered(held, "place", F.col("short"), F.desc("score"), F.asc_nulls_last(doc_id))
+    drawn = held.filter(~F.col("short")).count() * percent // 100
+    return placed.withColumn("rank", F.when(F.col("place") < drawn, F.col("place") + 1)).drop("place", "short")
+
+
+def resampled(docs: DataFrame, target: DataFrame, percent: int = 10, least_words: int = 20, doc_id: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that are drawn. Options are those of ``with_importance``."""
-    return with_importance(docs, target, **options).filter("rank is not null").select("row.*")
+    scored = with_importance(docs, target, doc_id=doc_id, **options).withColumn("id", F.col("row").getField(doc_id))
+    return with_rank(scored, "id", percent, least_words).filter("rank is not null").select("row.*")

@@ -8,6 +8,7 @@ from collections import Counter
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.llm import resampling
 
@@ -60,11 +61,12 @@ def plain(docs, target, percent, longest, buckets, seed, least_words):
 def test_weights_and_draw_equal_a_plain_version(spark, longest):
     docs = spark.createDataFrame(rows(), SCHEMA).repartition(4)
     target = spark.createDataFrame([(t,) for t in TARGET], "text string")
-    options = dict(percent=30, longest=longest, buckets=50, seed=9, least_words=10)
-    found = resampling.with_importance(docs, target, **options).collect()
+    options, share = dict(longest=longest, buckets=50, seed=9), dict(percent=30, least_words=10)
+    scored = resampling.with_importance(docs, target, **options)
+    found = resampling.with_rank(scored.withColumn("id", F.col("row.doc_id")), "id", **share).collect()
     got = {r["row"]["doc_id"]: [r["n_words"], r["n_features"], r["weight"], r["score"], r["rank"]] for r in found}
-    assert got == plain(rows(), TARGET, **options)
-    drawn = resampling.resampled(docs, target, **options)
+    assert got == plain(rows(), TARGET, **options, **share)
+    drawn = resampling.resampled(docs, target, **options, **share)
     assert drawn.columns == docs.columns
     assert {r["doc_id"] for r in drawn.collect()} == {i for i, r in got.items() if r[4]}
 
