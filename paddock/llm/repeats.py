@@ -221,6 +221,8 @@ def repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     found = settled(ranges.mapInArrow(_sorted_out, "trigger long, holder long, version long, place int, starts int, apart boolean"), "repeated_phrases")
     apart = found.filter("apart")
     crowded = apart.groupBy("trigger").count().select("trigger", (F.col("count") > FEW_PHRASES).alias("crowded")).filter("crowded")
+    # Written out, these few triggers have a known size, and the join needs no shuffle by trigger.
+    crowded = settled(crowded, "crowded_triggers")
     apart = apart.join(crowded, "trigger", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     spans = apart.groupBy("holder", "version").agg(F.collect_list(F.struct("trigger", "place", "starts", "crowded")).alias("spans"))
     dictionary = source.join(spans, ["holder", "version"]).select("holder", "version", "text", "spans")
