@@ -8,11 +8,16 @@ Links are found by multi-index hashing. A fingerprint is cut into two halves. If
 two fingerprints differ in at most three bits, one half differs in at most one.
 So every fingerprint is filed under each of its halves and looked up under every
 half within one bit of its own; what meets there is compared in full.
+
+Where many fingerprints share a half, the other half is cut into segments. Three
+differing bits leave all but three of the segments equal, so the crowd is spread over
+every choice of segments that may stay equal, and no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -33,6 +38,10 @@ NO_ID = -(1 << 63)
 # A run of rows under one half up to this size is compared pair by pair in
 # vectorised steps; longer runs are walked from neighbour to neighbour.
 SMALL_RUN = 24
+# A half under which more fingerprints are filed is crowded.
+CROWDED = 1000
+# Segments that the other half is then cut into; 32 bits in all.
+SEGMENTS = (6, 6, 5, 5, 5, 5)
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -72,25 +81,53 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) ->
     return docs.withColumn("fingerprint", prints(named(text)))
 
 
+def _halves(marks: DataFrame) -> tuple[Column, Column]:
+    """Both halves of a fingerprint, told apart by a bit above them."""
+    return F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(0xFFFFFFFF) + F.lit(1 << 32)
+
+
+def _one_bit_up(half: Column) -> Column:
+    """The halves that have one bit more."""
+    bits = F.transform(F.sequence(F.lit(0), F.lit(31)), lambda b: F.call_function("shiftleft", F.lit(1).cast("long"), b))
+    return F.transform(F.filter(bits, lambda bit: half.bitwiseAND(bit) == 0), lambda bit: half.bitwiseOR(bit))
+
+
 def _probes(marks: DataFrame) -> DataFrame:
     """Each fingerprint filed under its halves and under those one bit above.
 
     Of two halves that differ in one bit, the one without the bit looks the other
     up, so each such pair meets once.
     """
-    one = F.lit(1).cast("long")
 
-    def filed(half: int, bits: Column) -> Column:
-        clear = F.filter(F.sequence(F.lit(0), F.lit(31)), lambda b: bits.bitwiseAND(F.call_function("shiftleft", one, b)) == 0)
-        place = F.lit(half << 32).cast("long")
-        near = F.transform(clear, lambda b: F.struct((bits.bitwiseOR(F.call_function("shiftleft", one, b)) + place).alias("half"), F.lit(False).alias("filed")))
-        return F.concat(F.array(F.struct((bits + place).alias("half"), F.lit(True).alias("filed"))), near)
+    def filed(half: Column) -> Column:
+        near = F.transform(_one_bit_up(half), lambda up: F.struct(up.alias("half"), F.lit(False).alias("filed")))
+        return F.concat(F.array(F.struct(half.alias("half"), F.lit(True).alias("filed"))), near)
 
-    halves = F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(0xFFFFFFFF)
-    rows = F.concat(*[filed(half, bits) for half, bits in enumerate(halves)])
+    rows = F.concat(*map(filed, _halves(marks)))
     return marks.select("node", "fingerprint", F.explode(rows).alias("probe")).select("probe.*", "node", "fingerprint")
 
 
+def _crowded_halves(marks: DataFrame, crowded: int) -> DataFrame:
+    """``half, met`` for the crowded halves and those that their fingerprints look up;
+    ``met`` tells whether any fingerprint is filed there."""
+    filed = settled(marks.select(F.explode(F.array(*_halves(marks))).alias("half")).groupBy("half").count(), "halves")
+    full = filed.filter(F.col("count") > crowded).select(F.explode(F.concat(F.array("half"), _one_bit_up(F.col("half")))).alias("half"))
+    met = filed.select("half", F.lit(True).alias("met"))
+    return settled(full.distinct().join(met, "half", "left").select("half", F.coalesce("met", F.lit(False)).alias("met")), "crowded_halves")
+
+
+def _spread(probes: DataFrame, halves: DataFrame, most: int) -> DataFrame:
+    """``probes`` with the ``place`` where each is compared: its half or, if crowded, its half
+    and each choice of segments that can be equal. Rows that would meet nothing go."""
+    upper, lower = F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(0xFFFFFFFF)
+    other = F.when(F.col("half") < 1 << 32, lower).otherwise(upper)
+    ends = np.cumsum(SEGMENTS).tolist()
+    masks = [((1 << width) - 1) << (end - width) for width, end in zip(SEGMENTS, ends)]
+    places = [F.xxhash64("half", F.lit(mask), other.bitwiseAND(mask)) for mask in map(sum, combinations(masks, len(masks) - most))]
+    joined = probes.join(halves, "half", "left").filter("met is null or met")
+    return joined.withColumn("place", F.explode(F.when(F.col("met"), F.array(*places)).otherwise(F.array("half")))).select("place", "filed", "node", "fingerprint")
+
+
 def _walk(marks: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (as positions) that connect all marks within ``most`` bits, directly or
     through others: one link for each mark reached, never all pairs."""
@@ -112,14 +149,14 @@ def _walk(marks: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Links between the fingerprints that share a half, from rows sorted by half."""
-    for halves, filed, nodes, marks in whole_runs(batches):
+    """Links between the fingerprints that share a place, from rows sorted by place."""
+    for places, filed, nodes, marks in whole_runs(batches):
         marks = marks.view(np.uint64)
-        starts = np.flatnonzero(starts_of(halves))
-        sizes = np.diff(np.append(starts, len(halves)))
+        starts = np.flatnonzero(starts_of(places))
+        sizes = np.diff(np.append(starts, len(places)))
         own = np.add.reduceat(filed.astype(np.int64), starts) > 0
         keep = np.repeat((sizes > 1) & (sizes <= SMALL_RUN) & own, sizes)
-        h, n, m = halves[keep], nodes[keep], marks[keep]
+        h, n, m = places[keep], nodes[keep], marks[keep]
         links = []
         for step in range(1, SMALL_RUN):
             same = np.flatnonzero(h[:-step] == h[step:]) if len(h) > step else []
@@ -136,12 +173,17 @@ def _meet(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def _links(marks: DataFrame, most: int, crowded: int = CROWDED) -> DataFrame:
+    """``a, b``: nodes within ``most`` bits, or enough of these pairs to connect them all."""
+    probes = _spread(_probes(marks), _crowded_halves(marks, crowded), most)
+    met = probes.repartition("place").sortWithinPartitions("place")
+    return met.mapInArrow(lambda batches: _meet(batches, most), "a long, b long")
+
+
 def _grouped(marks: DataFrame, most: int) -> DataFrame:
     """``marks``, one row per fingerprint, with the ``group`` that each belongs to."""
     nodes = marks.withColumn("node", F.col("fingerprint"))
-    probes = _probes(nodes).repartition("half").sortWithinPartitions("half")
-    links = probes.mapInArrow(lambda batches: _meet(batches, most), "a long, b long")
-    return settled(nodes.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")), "groups")
+    return settled(nodes.join(components(_links(nodes, most)), "node", "left").withColumn("group", F.coalesce("component", "node")), "groups")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, most: int = 3) -> DataFrame:
