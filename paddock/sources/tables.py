@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.session import settled
 from paddock.sources import files
 
 BATCH = "load_batch"
@@ -47,10 +48,16 @@ class TableStore:
         empty.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={NO_ROWS}")
         return True
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, batches: Sequence[str] | None = None, others: Sequence[str] = ()) -> DataFrame:
+        """The table's rows: all, those of some ``batches``, or all but ``others``."""
         if not self.exists(name):
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return self.spark.read.parquet(self.path(name)).drop(BATCH)
+        rows = self.spark.read.parquet(self.path(name))
+        if batches is not None:
+            rows = rows.filter(F.col(BATCH).isin(*batches))
+        if others:
+            rows = rows.filter(~F.col(BATCH).isin(*others))
+        return rows.drop(BATCH)
 
     def register_views(self, names: Sequence[str], prefix: str = "") -> None:
         """Make tables readable in SQL as ``prefix`` plus their name. A view shows
@@ -69,3 +76,13 @@ class TableStore:
             return
         writer = df.withColumn(BATCH, F.lit(batch)).write.mode("overwrite").partitionBy(BATCH)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+
+    def remove(self, name: str, gone: DataFrame, keys: Sequence[str], others: Sequence[str] = ()) -> None:
+        """Take out the rows whose ``keys`` are in ``gone``, except from the batches ``others``.
+        Only batches that hold such rows are written again."""
+        held = self.spark.read.parquet(self.path(name))
+        gone = gone.select(*keys)
+        found = held.filter(~F.col(BATCH).isin(*others)) if others else held
+        for row in found.join(gone, list(keys), "left_semi").select(BATCH).distinct().collect():
+            rest = self.read(name, [row[BATCH]])
+            self.write(name, settled(rest.join(gone, list(keys), "left_anti").select(*rest.columns), f"rest_{name}"), row[BATCH])
