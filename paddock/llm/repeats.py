@@ -10,8 +10,8 @@ orders the corpus by prefix-free parsing:
 2. The parse (one row per phrase) is sorted by trigger, then phrase, then place.
    A phrase that stands earlier too is repeated whole. Ordinary text ends here.
 3. Where one trigger has different phrases, equal strings can hide in their common
-   parts. Only these dictionary phrases are taken apart: among their suffixes, cut at
-   ``length`` bytes, the first place of each stays.
+   parts. Only these dictionary phrases are taken apart: their suffixes are sorted by
+   their first ``length`` bytes, and of equal neighbours the first place stays.
 
 Two equal strings always have the same trigger, so nothing is missed. Whole phrases
 are compared by the 64-bit digests of phrase and trigger together.
@@ -20,8 +20,6 @@ are compared by the 64-bit digests of phrase and trigger together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -41,6 +39,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 17
 # Strings under one trigger are compared in one place up to so many phrases.
 FEW_PHRASES = 1000
+STRINGS = ["holder", "version", "place", "high", "low"]
 PHRASES = "trigger long, phrase long, holder long, version long, place int, starts int"
 CUT = T.StructType().add("kept", T.BinaryType()).add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
 
@@ -152,41 +151,62 @@ def _contents(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["trigger", "holder", "version", "place", "crowded", "content"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Strings that begin in dictionary phrases, from phrases sorted by trigger and place.
+def _twins(phrases: list[tuple], length: int) -> pa.RecordBatch:
+    """Places of strings that have an earlier twin, from the suffix array of some phrases.
 
-    Strings under a trigger of few phrases are settled here, and only those with an
-    earlier twin come out. Phrases of crowded triggers are spread over all tasks, and
-    every string comes out with its digest, to be grouped over the cluster.
+    Suffixes are sorted by their first ``length`` bytes, so twins become neighbours. The
+    sort is stable and phrases come in order of place: the first of each is the earliest.
     """
+    _, holders, versions, places, _, contents = zip(*phrases)
+    sizes = np.fromiter(map(len, contents), np.int64, len(contents))
+    counts = sizes - (length - 1)
+    phrase = np.repeat(np.arange(len(contents)), counts)
+    offset = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(contents), np.uint8), length)
+    suffixes = windows[(np.cumsum(sizes) - sizes)[phrase] + offset].view(f"S{length}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    ranked = suffixes[order]
+    later = order[1:][ranked[1:] == ranked[:-1]]
+    owner, none = phrase[later], pa.nulls(len(later), pa.int64())
+    place = (np.array(places, np.int64)[owner] + offset[later]).astype(np.int32)
+    columns = [np.array(holders, np.int64)[owner], np.array(versions, np.int64)[owner], place]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), none, none], names=STRINGS)
+
+
+def _digests(phrase: tuple, length: int) -> pa.RecordBatch:
+    """Every string that begins in a phrase, with the halves of its digest."""
+    _, holder, version, place, _, content = phrase
+    number = len(content) - length + 1
+    found = b"".join(xxhash.xxh3_128_digest(content[i : i + length]) for i in range(number))
+    high, low = np.frombuffer(found, ">i8").astype(np.int64).reshape(-1, 2).T
+    columns = [np.full(number, holder), np.full(number, version), np.arange(place, place + number, dtype=np.int32), high, low]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=STRINGS)
+
 
-    def batch(rows: list[tuple]) -> pa.RecordBatch:
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-        columns = zip(*rows) if rows else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["holder", "version", "place", "high", "low"])
+def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Strings that begin in dictionary phrases, from phrases sorted by trigger and place.
 
+    Phrases of whole triggers are sorted together, and only strings with an earlier twin
+    come out. Phrases of crowded triggers are spread over all tasks, and every string
+    comes out with its digest, to be grouped over the cluster.
+    """
     rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
-    out: list[tuple] = []
-    for _, run in groupby(rows, key=itemgetter(0)):
-        seen: set[bytes] = set()
-        before = None
-        for _, holder, version, place, crowded, content in run:
-            if (holder, version, place) == before:  # a repeated row of the input
-                continue
-            before = holder, version, place
-            for i in range(len(content) - length + 1):
-                string = content[i : i + length]
-                if crowded:
-                    digest = xxhash.xxh3_128_digest(string)
-                    out.append((holder, version, place + i, *(int.from_bytes(half, "big", signed=True) for half in (digest[:8], digest[8:]))))
-                elif string in seen:
-                    out.append((holder, version, place + i, None, None))
-                else:
-                    seen.add(string)
-            if len(out) >= 50_000:
-                yield batch(out)
-                out = []
-    yield batch(out)
+    held: list[tuple] = []
+    size, before = 0, None
+    for row in rows:
+        if row[:4] == before:  # a repeated row of the input
+            continue
+        before = row[:4]
+        if row[4]:
+            yield _digests(row, length)
+            continue
+        if size >= CHUNK and held[-1][0] != row[0]:
+            yield _twins(held, length)
+            held, size = [], 0
+        held.append(row)
+        size += len(row[5])
+    if held:
+        yield _twins(held, length)
 
 
 def cut(text: str | None, places: list[int] | None, starts: list[int] | None, length: int) -> tuple[bytes, int, int, int]:
