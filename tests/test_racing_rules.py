@@ -89,6 +89,16 @@ def test_columns_without_values_are_described(spark):
         assert got == [("a", 2, 2.0, 3.0), ("b", 0, None, None)]
 
 
+def test_exact_description_reads_the_table_once(spark, tmp_path):
+    spark.range(1000).selectExpr("id % 7 a", "id * 0.5 b").write.parquet(str(tmp_path / "numbers"))
+    found = describe_exact(spark.read.parquet(str(tmp_path / "numbers")))
+    (a, b) = found.collect()
+    assert (a["count"], a["min"], a["q50"], a["max"]) == (1000, 0.0, 3.0, 6.0)
+    assert (b["mean"], b["q25"], round(b["std"], 6)) == (249.75, 124.875, 144.409718)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_questions_on_small_tables(spark):
     """Counts with a repeated result, a namesake and a missing name."""
     t = raw_frames(spark, {
