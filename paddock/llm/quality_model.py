@@ -134,8 +134,9 @@ def held_out(doc_id: str) -> Column:
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", most_rows: int = 20_000) -> AdditiveModel:
     """Fit a model on labelled documents that are not held out.
 
-    At most ``most_rows`` labels are used, picked by a hash of their id; that bounds what
-    reaches the driver (features, not texts). Rows without a label or text don't count.
+    At most ``most_rows`` labels are used, picked by a hash of their id, and one text for each;
+    that bounds what reaches the driver (features, not texts). Rows without a label or text
+    don't count.
     """
     usable = labels.filter(F.col(label).isin(0, 1) & ~held_out(doc_id)).select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("_label"))
     usable = usable.groupBy("_id").agg(F.max("_label").alias("_label")).orderBy(F.xxhash64("_id"), "_id").limit(most_rows)
@@ -146,7 +147,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     def described(texts: pd.Series) -> pd.Series:
         return pd.Series([list(features(t)) for t in texts], dtype=object)
 
-    sample = rows.select("_id", "_label", described("_text").alias("_features")).orderBy("_id", "_features").collect()
+    sample = rows.select("_id", F.struct("_label", described("_text").alias("_features")).alias("_row"))
+    sample = sample.groupBy("_id").agg(F.min("_row").alias("_row")).orderBy("_id").select("_row.*").collect()
     matrix = np.array([row["_features"] for row in sample]).reshape(-1, len(FEATURES))
     return fit(matrix, np.array([row["_label"] for row in sample]))
 
