@@ -4,8 +4,9 @@ Simple counts come first: documents that are too short or mostly repeat themselv
 fail. The others are compared with reference profiles of their language by
 Jensen-Shannon distance: how characters divide into classes, and how often common
 words occur. The profiles are counted over all documents that pass the simple counts. A
-document that is far from its own language's profile fails; histograms of few words
-say little, so each comparison has a minimum length.
+document that is far from its own language's profile fails, and so does one that has
+next to none of its common words. Histograms of few words say little, so each comparison
+has a minimum length.
 
 A language with few documents has no profile, or a handful of malformed ones would set
 their own standard. Its documents are compared by character classes alone, with the
@@ -36,6 +37,9 @@ RULES = T.StructType()
 for _name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"):
     RULES = RULES.add(_name, T.LongType())
 RULES = RULES.add("class_distance", T.DoubleType()).add("word_distance", T.DoubleType())
+RULES = RULES.add("common_words", T.DoubleType())
+# Common words that a text must lead one to expect before a lack of them tells anything.
+LEAST_EXPECTED = 10
 # Distinct words that a task counts before it passes its counts on.
 HELD_WORDS = 400_000
 
@@ -181,18 +185,22 @@ def language_profiles(
     return Profiles(langs, classes, common, words)
 
 
-def distances(data: bytes, words: list[bytes], lang: str | None, profiles: Profiles) -> tuple[float | None, float | None]:
-    """How far a text's classes and words are from its language's profile. Without one,
-    the classes are compared with all profiles, and the words with none."""
+def distances(data: bytes, words: list[bytes], lang: str | None, profiles: Profiles) -> tuple[float | None, float | None, float | None]:
+    """How far a text's classes and words are from its language's profile, and how many
+    common words it has for each that its language has in as many words. Without a profile,
+    the classes are compared with all others, and the words with none."""
     if not profiles.langs:
-        return None, None
+        return None, None, None
     at = profiles.langs.get(lang)
     if at is None:
-        return float(jensen_shannon(any_script(class_counts(data)), any_script(profiles.classes)).min()), None
+        return float(jensen_shannon(any_script(class_counts(data)), any_script(profiles.classes)).min()), None, None
     histogram = np.zeros(len(profiles.common) + 1)
     for word, n in Counter(words).items():
         histogram[profiles.common.get(word, -1)] += n
-    return float(jensen_shannon(class_counts(data), profiles.classes[at])), float(jensen_shannon(histogram, profiles.words[at]))
+    usual = profiles.words[at]
+    expected = len(words) * usual[:-1].sum() / max(1, usual.sum())
+    common = float(histogram[:-1][usual[:-1] > 0].sum() / expected) if expected >= LEAST_EXPECTED else None
+    return float(jensen_shannon(class_counts(data), profiles.classes[at])), float(jensen_shannon(histogram, usual)), common
 
 
 def measured(texts: pd.Series, langs: pd.Series, profiles: Profiles) -> pd.DataFrame:
@@ -209,15 +217,16 @@ def measured(texts: pd.Series, langs: pd.Series, profiles: Profiles) -> pd.DataF
 
 def with_quality_rules(
     docs: DataFrame, text: str = "text", lang: str = "lang", fewest_words: int = 50, most_repeated: float = 0.5,
-    class_limit: float = 0.3, word_limit: float = 0.5, word_guard: int = 50,
+    class_limit: float = 0.3, word_limit: float = 0.5, word_guard: int = 50, least_common: float = 0.1,
 ) -> DataFrame:
     """``docs`` with the counts of ``RULES``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``fewest_words`` words, or more than ``most_repeated`` of
     them in repeated three-word windows. ``kept``: passed that, and lies within
     ``class_limit`` of its language's character classes and, from ``word_guard`` words on,
-    within ``word_limit`` of its language's common words. A distance is null, and rejects
-    nothing, where no profile can be compared. Missing and empty texts fail. Existing columns
+    within ``word_limit`` of its language's common words and has at least ``least_common``
+    times as many of them as usual. A figure is null, and rejects nothing, where no profile
+    can be compared or the text is too short for it. Missing and empty texts fail. Existing columns
     of the new names are replaced.
     """
     spark = docs.sparkSession
@@ -232,5 +241,5 @@ def with_quality_rules(
     packed = docs.select(F.struct(*map(named, columns)).alias("row"), rules(named(text), named(lang).cast("string")).alias("found"))
     found = packed.select("row.*", "found.*")
     failed = (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    far = (F.col("class_distance") > class_limit) | ((F.col("word_distance") > word_limit) & (F.col("n_words") >= word_guard))
+    far = (F.col("class_distance") > class_limit) | ((F.col("word_distance") > word_limit) & (F.col("n_words") >= word_guard)) | (F.col("common_words") < least_common)
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce(far, F.lit(False)))
