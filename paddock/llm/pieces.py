@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
@@ -269,30 +270,69 @@ def read_model(spark: SparkSession, path: str | None = None) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()["content"])
 
 
-def learnt_scores(docs: DataFrame, model: bytes, text: str = "text", sample: int = 20_000) -> np.ndarray:
-    """The log-probability of each piece, from the model's own encoding of about ``sample``
-    texts, picked by a hash.
+class PieceCounter:
+    """How often the model's own encoding uses each piece.
+
+    Where no piece runs on into a blank or over a line break, a text's pieces are those of
+    its words. Each different word is then encoded once, however often it occurs.
+    """
+
+    def __init__(self, serialized: bytes):
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=serialized)
+        size = self.processor.get_piece_size()
+        joined = re.compile(f"[^{BLANK}]{BLANK}|.\n|\n.", re.S).search
+        whole = any(map(joined, map(self.processor.id_to_piece, range(size))))
+        self.words = re.compile(r"(?s).+" if whole else r"\n| *[^ \n]+| +").findall
+        # A word may start without a blank, but a text can't: a line break goes before it.
+        self.before = "" if whole else "\n"
+        self.skipped = len(self.processor.encode(self.before))
+        # The blank that the model puts before a text.
+        self.first = " " if not whole and self.processor.normalize("a").startswith(BLANK) else ""
+        self.total = np.zeros(size, np.int64)
+        self.held: Counter[str] = Counter()
+
+    def add(self, text: str) -> None:
+        self.held.update(self.words(self.first + text if text else text))
+        if len(self.held) > HELD_WORDS:
+            self.settle()
+
+    def settle(self) -> np.ndarray:
+        """The counts for all texts so far."""
+        words = list(self.held)
+        for k in range(0, len(words), TOGETHER):
+            some = words[k : k + TOGETHER]
+            ids = [found[self.skipped :] for found in self.processor.encode([self.before + word for word in some])]
+            times = np.repeat([self.held[word] for word in some], [len(found) for found in ids])
+            np.add.at(self.total, np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
+        self.held.clear()
+        return self.total
+
+
+def learnt_scores(docs: DataFrame, model: bytes, text: str = "text", sample: int | None = None) -> np.ndarray:
+    """The log-probability of each piece, from the model's own encoding of all texts, or of
+    about ``sample`` ones, picked by a hash.
 
     A model made by merging pairs (BPE) scores a piece by when it was merged. Such scores
     don't add up, so segmentations can't be compared by them; log-probabilities can. A piece
-    that the sample lacks counts as a hundredth of an occurrence.
+    that the texts lack counts as a hundredth of an occurrence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(named(text).cast("string").alias("text")).filter("text is not null")
-    share = min(1.0, sample / max(1, docs.count()))
-    picked = texts.filter(F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 11) <= int(share * ((1 << 53) - 1)))
+    if sample is not None:
+        share = min(1.0, sample / max(1, docs.count()))
+        texts = texts.filter(F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 11) <= int(share * ((1 << 53) - 1)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        total = np.zeros(processor.get_piece_size(), np.int64)
+        counter = PieceCounter(shared.value)
         for batch in batches:
             for one in batch.column(0).to_pylist():
-                total += np.bincount(np.array(processor.encode(one), np.int64), minlength=len(total))
+                counter.add(one)
+        total = counter.settle()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
     counts = np.full(sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size(), 0.01)
-    for row in picked.mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in texts.mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row["id"]] = row["n"]
     return np.log(counts / counts.sum())
 

@@ -122,6 +122,18 @@ def test_learnt_scores_keep_common_words_whole(spark):
     assert [model.decode(ids) for ids in ours] == [text for _, text in rows]
 
 
+def test_piece_scores_count_every_text(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        raw = file.read()
+    processor = pieces.PieceModel(raw).processor
+    texts = ["the  quick\nbrown fox ", " lazy\n\n dogs\tbark", "\n", "", "é \u3000▁x", "watching"]
+    docs = spark.range(30_000).selectExpr(f"element_at(array({', '.join(map(repr, texts))}), cast(id % 6 as int) + 1) as text")
+    counts = np.full(processor.get_piece_size(), 0.01)
+    for piece, n in Counter(i for text in texts for i in processor.encode(text)).items():
+        counts[piece] = n * 5000
+    assert np.allclose(pieces.learnt_scores(docs, raw), np.log(counts / counts.sum()))
+
+
 @pytest.mark.parametrize("crowded", [5, 1000])
 def test_dense_fingerprints_are_linked_whole(spark, crowded):
     """Many fingerprints around few centres, so that runs grow long, or are spread out."""
