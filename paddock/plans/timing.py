@@ -48,15 +48,10 @@ JOIN (SELECT raceId, MIN(milliseconds) AS best FROM lap_times GROUP BY raceId) b
 def lap_time_summary(t) -> DataFrame:
     """Per race and driver: distinct laps timed, total, best and mean lap.
 
-    Copies collapse map-side before the only full shuffle (by lap key); the
-    per-driver aggregate then runs partially on the reduce side, so the
-    second exchange carries one row per (race, driver) per task. A key
-    repeated many times, or a driver holding many laps, never gathers in one
-    task ahead of aggregation.
+    One shuffle by (race, driver) serves both the copies and the sums.
     """
-    laps = t.lap_times.select(*LAP_KEY, "milliseconds")
     return (
-        laps.dropDuplicates(LAP_KEY)
+        distinct_laps(t.lap_times, "milliseconds")
         .groupBy("raceId", "driverId")
         .agg(
             F.count(F.lit(1)).alias("laps"),
@@ -237,17 +232,13 @@ def lap_time_consistency(t) -> DataFrame:
     laps counted, mean, sample deviation (null for a single lap), spread
     (slowest minus fastest) and the deviation relative to the mean.
 
-    The stop laps are a small key set (a few per driver per race) built with
-    a map-side distinct; the anti-join on the lap key is broadcast by
-    adaptive execution when that set is small, else sort-merged on the lap
-    key the lap reduction already shuffled by. The final aggregate runs
-    partially per task, so a driver with many laps never gathers in one.
+    A driver's stop laps in a race become one short list, so copies, the join and the
+    final aggregate all go by (race, driver), and the laps are shuffled once.
     """
-    stops = t.pit_stops.filter(F.col("lap").isNotNull()).select(
-        "raceId", "driverId", F.explode(F.array(F.col("lap"), F.col("lap") + 1)).alias("lap")
-    ).distinct()
+    stops = t.pit_stops.filter(F.col("lap").isNotNull()).groupBy("raceId", "driverId").agg(F.collect_set("lap").alias("stops"))
     laps = distinct_laps(t.lap_times.filter(F.col("milliseconds").isNotNull()), "milliseconds")
-    clean = laps.join(stops, LAP_KEY, "left_anti")
+    stopped = F.array_contains("stops", F.col("lap")) | F.array_contains("stops", F.col("lap") - 1)
+    clean = laps.join(stops, ["raceId", "driverId"], "left").filter(~F.coalesce(stopped, F.lit(False)))
     return (
         clean.groupBy("raceId", "driverId")
         .agg(
@@ -376,7 +367,7 @@ def neutralised_laps(t, slower: int = 6, than: int = 5) -> DataFrame:
     largest table is shuffled by lap; the window sees one row for each lap of a
     race.
     """
-    laps = distinct_laps(t.lap_times.filter(F.col("milliseconds").isNotNull()), "milliseconds")
+    laps = distinct_laps(t.lap_times.filter(F.col("milliseconds").isNotNull()), "milliseconds", by=["raceId", "lap"])
     paces = laps.groupBy("raceId", "lap").agg(F.count(F.lit(1)).alias("drivers"), F.median("milliseconds").alias("lap_pace"))
     raced = paces.withColumn("race_pace", F.median("lap_pace").over(Window.partitionBy("raceId")))
     return raced.filter(F.col("lap_pace") * than >= F.col("race_pace") * slower).select(
