@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators.dedup import distinct_laps, distinct_results
+from paddock.operators.dedup import LAP_KEY, distinct_laps, distinct_results
 from paddock.plans.timing import neutralised_laps
 
 # How many of a driver's latest races make up their recent form.
@@ -71,7 +71,9 @@ def caution_stops(t) -> DataFrame:
     stopped = stopped.groupBy(*period, "driverId").agg(F.count_distinct("stop").alias("stops"))
     sides = F.array(F.struct((F.col("first_lap") - 1).alias("lap"), F.lit(1).alias("sign")), F.struct((F.col("last_lap") + 1).alias("lap"), F.lit(-1).alias("sign")))
     edges = periods.select(*period, F.explode(sides).alias("edge")).select(*period, "edge.*")
-    placed = distinct_laps(t.lap_times, "position").filter(F.col("position").isNotNull()).join(edges, ["raceId", "lap"])
+    # Few laps lie beside a period, so copies are dropped after the join.
+    known = t.lap_times.select(*LAP_KEY, "position").filter(F.col("position").isNotNull())
+    placed = known.join(edges, ["raceId", "lap"]).distinct()
     placed = placed.groupBy(*period, "driverId").agg(F.sum(F.col("position") * F.col("sign")).alias("gain"), F.count_distinct("sign").alias("sides"))
     placed = placed.filter("sides = 2")
     drivers = stopped.join(placed, [*period, "driverId"], "full").groupBy(*period).agg(
