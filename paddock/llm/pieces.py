@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from heapq import heappop, heappush, nsmallest
-from itertools import chain
+from itertools import chain, count, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -43,6 +43,22 @@ TEXTS = 500
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 EDIT = "struct<at:int,length:int,ids:array<int>>"
 ENCODED = f"ids array<int>, score double, others array<struct<score:double,edits:array<{EDIT}>>>, exact boolean"
+OTHERS = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(pa.struct({"at": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())}))}))
+
+
+def word_splitter(blank: str, lines: bool = True) -> Callable[[str], list[str]]:
+    """Splits a text into words, each with the blanks before it. With ``lines``, line breaks
+    stand alone."""
+    word = re.compile(f"\n|{blank}*[^{blank}\n]+|{blank}+" if lines else f"{blank}*[^{blank}]+|{blank}+").findall
+
+    def split(text: str) -> list[str]:
+        if not text or blank * 2 in text or "\0" in text:
+            return word(text)
+        # Most texts have single blanks. Marking where words start is then much faster.
+        marked = text.replace("\n", "\0\n\0") if lines else text
+        return marked.replace(blank, "\0" + blank).replace("\0\0", "\0").strip("\0").split("\0")
+
+    return split
 
 
 class PieceModel:
@@ -60,19 +76,20 @@ class PieceModel:
         self.unknown = (min((s for s, _ in self.scores.values()), default=0.0) - UNKNOWN_PENALTY, (p.unk_id(),))
         joined = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.scores)
         lines = any("\n" in piece and piece != "\n" for piece in self.scores)
-        word = f"{BLANK}*[^{BLANK}]+|{BLANK}+" if lines else f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+"
-        self.words = re.compile(r"(?s).+" if joined else word).findall
+        self.words = re.compile(r"(?s).+").findall if joined else word_splitter(BLANK, not lines)
         self.prefixed = p.normalize("a").startswith(BLANK)
-        self.bytes_of = [piece.replace(BLANK, " ").encode() for _, piece in kinds]
+        bytes_of = [piece.replace(BLANK, " ").encode() for _, piece in kinds]
         for octet, i in self.octets.items():
-            self.bytes_of[i] = bytes([octet])
+            bytes_of[i] = bytes([octet])
+        self.bytes_of = pa.array(bytes_of, pa.large_binary())
         self._index()
         self._forget()
 
     def _forget(self) -> None:
         """Start with no words. Each word's number leads to its best ids (a stretch of
         ``flat``), their score, and what the second-best way loses."""
-        self.number: dict[str, int] = {}
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.others: dict[int, list] = {}
         self.flat = np.zeros(0, np.int32)
         self.first = self.count = np.zeros(0, np.int64)
         self.score = self.gap = np.zeros(0)
@@ -98,22 +115,26 @@ class PieceModel:
             table[slots[first]] = rest[first]
             self.tables.append((bits, table))
             rest = np.delete(rest, first)
+        self.known = np.zeros(0x110000, bool)
+        self.known[[ord(piece) for piece in pieces if len(piece) == 1]] = True
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
         """Numbers of the pieces with these keys; the last number where there is none."""
         none = len(self.keys) - 1
-        found = np.full(keys.shape, none, np.int32)
-        mixed = keys * FACTOR
-        for bits, table in self.tables:
-            at = table[mixed >> bits]
-            found = np.where(self.keys[at] == keys, at, found)
-        return found
-
-    def _forward(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        every = keys.ravel()
+        found = np.full(every.shape, none, np.int32)
+        rest: np.ndarray | slice = slice(None)
+        for bits, table in self.tables:  # only what meets another piece's key goes on to the next table
+            found[rest] = table[(every[rest] * FACTOR) >> bits]
+            met = np.flatnonzero(found != none) if isinstance(rest, slice) else rest[found[rest] != none]
+            rest = met[self.keys[found[met]] != every[met]]
+        found[rest] = none
+        return found.reshape(keys.shape)
+
+    def _forward(self, characters: np.ndarray) -> tuple[np.ndarray, ...]:
         """The best ids of words of one length (all in a row, and how many each), their
-        scores, and what the second-best ways lose."""
-        n, size = len(words), len(words[0])
-        characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, size).T.astype(np.uint64)
+        scores, and what the second-best ways lose. Each column holds a word's characters."""
+        size, n = characters.shape
         widest = min(size, self.longest)
         pieces = np.full((size + 1, widest, n), len(self.keys) - 1, np.int32)  # by end; the widest first
         keys = np.zeros((size, n), np.uint64)
@@ -146,27 +167,27 @@ class PieceModel:
         gap = first[0] - rest[0][0] if rest else np.inf
         return np.array(first[1], np.int32), np.array([len(first[1])]), np.array([first[0]]), np.array([gap])
 
-    def learn(self, words: set[str]) -> None:
-        """Segment words that are not remembered yet."""
-        unknown = set("".join(words)).difference(self.scores)
-        by_length: dict[int, list[str]] = {}
-        learnt, order = [], []
-        for word in words:
-            if len(word) > LONG_WORD or (unknown and not unknown.isdisjoint(word)):
-                learnt.append(self._alone(word))
-                order.append(word)
-            else:
-                by_length.setdefault(len(word), []).append(word)
-        for alike in by_length.values():
+    def _learn(self) -> None:
+        """Segment the words that got a number since the last time."""
+        words = list(islice(self.number, len(self.count), None))
+        if not words:
+            return
+        characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        alone = (sizes > LONG_WORD) | ~np.logical_and.reduceat(self.known[characters], starts)
+        learnt, order = [self._alone(words[k]) for k in np.flatnonzero(alone)], [np.flatnonzero(alone)]
+        for size in np.unique(sizes[~alone]):
+            alike = np.flatnonzero((sizes == size) & ~alone)
             for k in range(0, len(alike), TOGETHER):
-                learnt.append(self._forward(alike[k : k + TOGETHER]))
-                order += alike[k : k + TOGETHER]
-        if learnt:
-            self.number.update(zip(order, range(len(self.number), len(self.number) + len(order))))
-            flat, count, score, gap = (np.concatenate(parts) for parts in zip(*learnt))
-            self.flat, self.count = np.concatenate([self.flat, flat]), np.concatenate([self.count, count])
-            self.score, self.gap = np.concatenate([self.score, score]), np.concatenate([self.gap, gap])
-            self.first = np.cumsum(self.count) - self.count
+                some = alike[k : k + TOGETHER]
+                learnt.append(self._forward(characters[starts[some] + np.arange(size)[:, None]].astype(np.uint64)))
+                order.append(some)
+        flat, counts, score, gap = (np.concatenate(parts) for parts in zip(*learnt))
+        back = np.argsort(np.concatenate(order))
+        self.first = np.concatenate([self.first, (len(self.flat) + np.cumsum(counts) - counts)[back]])
+        self.flat, self.count = np.concatenate([self.flat, flat]), np.concatenate([self.count, counts[back]])
+        self.score, self.gap = np.concatenate([self.score, score[back]]), np.concatenate([self.gap, gap[back]])
 
     def _single(self, character: str) -> tuple[float, tuple[int, ...]]:
         """An unknown character: its bytes, if the model has pieces for them."""
@@ -216,9 +237,9 @@ class PieceModel:
         if len(self.number) > HELD_WORDS:
             self._forget()
         split = [self.words(self.processor.normalize(text or "")) for text in texts]
-        self.learn(set(chain.from_iterable(split)).difference(self.number))
-        for words in split:
-            found = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        numbers = [np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)) for words in split]
+        self._learn()
+        for words, found in zip(split, numbers):
             count = self.count[found]
             ends = np.cumsum(count)
             # Each id's place in the flat list: its word's first place, and its own in the word.
@@ -234,10 +255,12 @@ class PieceModel:
         for k in self._least(gaps).tolist():
             if gaps[k] == np.inf:
                 continue
-            number, own = found[k], self.score[found[k]]
-            ids = tuple(self.flat[self.first[number] : self.first[number] + self.count[number]].tolist())
-            others = [way for way in self.segmentations(words[k], self.n_best) if way[1] != ids][: self.n_best - 1]
-            changes = [(0.0, None), *((own - other, (int(at[k]), len(ids), list(new))) for other, new in others)]
+            number = int(found[k])
+            own, size = self.score[number], int(self.count[number])
+            if number not in self.others:
+                ids = tuple(self.flat[self.first[number] : self.first[number] + size].tolist())
+                self.others[number] = [way for way in self.segmentations(words[k], self.n_best) if way[1] != ids][: self.n_best - 1]
+            changes = [(0.0, None), *((own - other, (int(at[k]), size, list(new))) for other, new in self.others[number])]
             mixed = nsmallest(self.n_best, ((a + b, [*edits, edit] if edit else edits) for a, edits in mixed for b, edit in changes), key=itemgetter(0))
         return [(score - loss, sorted(edits)) for loss, edits in mixed[1:]]
 
@@ -250,9 +273,27 @@ class PieceModel:
 
     def decode(self, ids) -> str:
         """The text of a list of ids."""
-        table = self.bytes_of
-        text = b"".join([table[i] for i in ids]).decode("utf-8", "replace")
-        return text[1:] if self.prefixed and text.startswith(" ") else text
+        return next(self.decode_all([np.asarray(ids, np.int32)]))
+
+    def decode_all(self, lists: Sequence[np.ndarray]) -> Iterator[str]:
+        """The text of each list of ids."""
+        found = self.bytes_of.take(pa.array(np.concatenate(lists)))
+        places = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum([0, *map(len, lists)])].tolist()
+        octets = memoryview(found.buffers()[2] or b"")
+        for start, end in zip(places, places[1:]):
+            text = str(octets[start:end], "utf-8", "replace")
+            yield text[1:] if self.prefixed and text.startswith(" ") else text
+
+
+def encoded_array(pieces: PieceModel, texts: list[str | None]) -> pa.Array:
+    """The encodings of some texts, with whether decoding gives each text back."""
+    found = list(pieces.encode(texts))
+    lists = [ids for ids, _, _ in found] or [np.zeros(0, np.int32)]
+    ids = pa.ListArray.from_arrays(np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32), np.concatenate(lists))
+    others = [[{"score": s, "edits": [{"at": a, "length": n, "ids": new} for a, n, new in e]} for s, e in ways] for _, _, ways in found]
+    exact = [back == (text or "") for back, text in zip(pieces.decode_all(lists), texts)]
+    columns = [ids, pa.array([score for _, score, _ in found], pa.float64()), pa.array(others, OTHERS), pa.array(exact, pa.bool_())]
+    return pa.StructArray.from_arrays(columns, ["ids", "score", "others", "exact"])
 
 
 def edited(ids: list[int], edits) -> list[int]:
@@ -282,10 +323,10 @@ class PieceCounter:
         size = self.processor.get_piece_size()
         joined = re.compile(f"[^{BLANK}]{BLANK}|.\n|\n.", re.S).search
         whole = any(map(joined, map(self.processor.id_to_piece, range(size))))
-        self.words = re.compile(r"(?s).+" if whole else r"\n| *[^ \n]+| +").findall
+        self.words = re.compile(r"(?s).+").findall if whole else word_splitter(" ")
         # A word may start without a blank, but a text can't: a line break goes before it.
         self.before = "" if whole else "\n"
-        self.skipped = len(self.processor.encode(self.before))
+        self.skipped = self.processor.encode(self.before)
         # The blank that the model puts before a text.
         self.first = " " if not whole and self.processor.normalize("a").startswith(BLANK) else ""
         self.total = np.zeros(size, np.int64)
@@ -298,12 +339,12 @@ class PieceCounter:
 
     def settle(self) -> np.ndarray:
         """The counts for all texts so far."""
-        words = list(self.held)
+        words, times = list(self.held), np.fromiter(self.held.values(), np.int64, len(self.held))
         for k in range(0, len(words), TOGETHER):
-            some = words[k : k + TOGETHER]
-            ids = [found[self.skipped :] for found in self.processor.encode([self.before + word for word in some])]
-            times = np.repeat([self.held[word] for word in some], [len(found) for found in ids])
-            np.add.at(self.total, np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
+            ids = self.processor.encode([self.before + word for word in words[k : k + TOGETHER]], num_threads=1)
+            each = np.repeat(times[k : k + TOGETHER], list(map(len, ids)))
+            np.add.at(self.total, np.fromiter(chain.from_iterable(ids), np.int64, len(each)), each)
+        np.subtract.at(self.total, np.array(self.skipped, np.int64), times.sum())
         self.held.clear()
         return self.total
 
@@ -350,17 +391,12 @@ def encoded(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 2,
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, scores))
 
-    @F.pandas_udf(ENCODED)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(ENCODED)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(shared.value[0], n_best, shared.value[1])
         for texts in batches:
-            for k in range(0, max(len(texts), 1), TEXTS):  # small frames keep a task's memory low
-                rows = []
-                some = texts[k : k + TEXTS].tolist()
-                for t, (ids, score, others) in zip(some, pieces.encode(some)):
-                    edits = [{"score": s, "edits": [{"at": a, "length": n, "ids": new} for a, n, new in e]} for s, e in others]
-                    rows.append((ids, score, edits, pieces.decode(ids.tolist()) == (t or "")))
-                yield pd.DataFrame(rows, columns=["ids", "score", "others", "exact"])
+            for k in range(0, max(len(texts), 1), TEXTS):  # small arrays keep a task's memory low
+                yield encoded_array(pieces, texts[k : k + TEXTS].to_pylist())
 
     new = {"ids", "score", "others", "exact"}
     columns = [c for c in docs.columns if c not in new]

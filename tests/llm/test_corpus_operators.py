@@ -134,6 +134,16 @@ def test_piece_scores_count_every_text(spark):
     assert np.allclose(pieces.learnt_scores(docs, raw), np.log(counts / counts.sum()))
 
 
+@pytest.mark.parametrize("lines", [True, False])
+def test_words_keep_the_blanks_before_them(lines):
+    """Whether words are marked or searched, which depends on double blanks in the text."""
+    word = re.compile(r"\n| *[^ \n]+| +" if lines else r" *[^ ]+| +")
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("ab \n\0", weights, k=rng.randrange(12))) for weights in ([5, 5, 2, 1, 0], [3, 3, 3, 3, 1]) for _ in range(2000)]
+    split = pieces.word_splitter(" ", lines)
+    assert all(split(text) == word.findall(text) for text in texts)
+
+
 @pytest.mark.parametrize("crowded", [5, 1000])
 def test_dense_fingerprints_are_linked_whole(spark, crowded):
     """Many fingerprints around few centres, so that runs grow long, or are spread out."""
