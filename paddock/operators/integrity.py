@@ -42,21 +42,22 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def crowded_runs(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Empty if, and only if, no key is null or held by two or more rows.
+def key_runs(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``df`` in runs: ``keys``, ``rows`` and ``_bits``.
 
     ``keys`` are whole numbers. One row stands for up to 64 neighbouring values of the last
-    one, with a bit for each, and is crowded if it counts more rows than bits. Rows of
-    neighbouring keys mostly lie together, so far less is held and shuffled than with a
-    row for each key (see ``key_violations``, which names the keys).
+    one, with a bit for each. Rows of neighbouring keys mostly lie together, so far less is
+    held and shuffled than with a row for each key.
     """
     *front, last = keys
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.col(last), F.lit(64)).cast("int"))
-    runs = df.groupBy(*front, F.shiftright(last, 6).alias(last)).agg(F.count(F.lit(1)).alias("rows"), F.bit_or(bit).alias("_bits"))
-    return runs.filter(any_null(keys) | (F.col("rows") > F.bit_count("_bits"))).drop("_bits")
+    return df.groupBy(*front, F.shiftright(last, 6).alias(last)).agg(F.count(F.lit(1)).alias("rows"), F.bit_or(bit).alias("_bits"))
 
 
-WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
+def crowded_runs(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Empty if, and only if, no key is null or held by two or more rows: no run counts more
+    rows than bits (see ``key_violations``, which names the keys)."""
+    return key_runs(df, keys).filter(any_null(keys) | (F.col("rows") > F.bit_count("_bits"))).drop("_bits")
 
 
 def with_leading_part(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,10 +72,9 @@ def with_leading_part(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
 
 
 def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str], bound: bool = True) -> DataFrame:
-    """Key rows of ``batch`` whose key is already present in ``existing``
-    (a semi-join: each side is shuffled once, nothing is deduplicated).
+    """The keys of ``batch`` that are already present in ``existing``, each once.
 
-    When the first key column is a whole number, the existing keys are first
+    Both sides are shuffled as runs of keys (see ``key_runs``). The existing keys are first
     limited to the batch's range of that column (one small aggregate over
     the batch). A new batch usually covers a narrow range (new result ids,
     new races), so the range filter reaches the existing table's Parquet
@@ -86,12 +86,17 @@ def clashing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str], bo
     keys = list(keys)
     first = keys[0]
     candidates = existing.select(*keys)
-    if bound and dict(batch.dtypes).get(first) in WHOLE_NUMBER_TYPES:
+    if bound:
         low, high = batch.agg(F.min(first), F.max(first)).first()
         if low is None:
             return batch.select(*keys).limit(0)
         candidates = with_leading_part(candidates.filter(F.col(first).between(low, high)), batch, keys)
-    return batch.select(*keys).join(candidates, keys, "left_semi")
+    held = key_runs(candidates, keys).select(*keys, F.col("_bits").alias("_held"))
+    both = key_runs(batch, keys).join(held, keys).withColumn("_both", F.col("_bits").bitwiseAND(F.col("_held"))).filter("_both != 0")
+    *front, last = keys
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("_both", place) == 1)
+    value = (F.shiftleft(last, 6) + F.col("_place")).cast(batch.schema[last].dataType)
+    return both.withColumn("_place", F.explode(places)).select(*front, value.alias(last))
 
 
 def _stacked(frames: list[DataFrame]) -> DataFrame:

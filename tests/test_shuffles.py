@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.operators.integrity import crowded_runs, key_violations
+from paddock.operators.integrity import clashing_keys, crowded_runs, key_violations
 from paddock.plans import quarantine, stages, timing
 from paddock.schemas import TABLES
 from paddock.sources.exports import read_export
@@ -24,6 +24,17 @@ def test_crowded_runs_find_what_key_violations_name(spark, rows):
         assert crowded_runs(df, keys).isEmpty() == key_violations(df, keys).isEmpty()
 
 
+def test_loaded_keys_are_looked_up_in_runs(spark):
+    held = [(a, b) for a in (1, 2, None) for b in (-70, -1, 0, 63, 64, 200, None)]
+    batch = [(a, b) for a in (2, 3, None) for b in (-70, -2, 0, 63, 63, 65, None)]
+    frames = [spark.createDataFrame(rows, "a long, b int") for rows in (batch, held)]
+    found = clashing_keys(*frames, ["a", "b"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("partial_bit_or") == 2
+    assert found.schema == frames[0].schema
+    assert sorted(map(tuple, found.collect())) == [(2, -70), (2, 0), (2, 63)]
+    assert sorted(r.b for r in clashing_keys(*frames, ["b"]).collect()) == [-70, 0, 63]
+
+
 def test_even_laps_shuffle_the_laps_once(spark):
     t = raw_frames(spark, {"lap_times": [*LAPS, LAPS[0]], "pit_stops": [{"raceId": 1, "driverId": 1, "stop": 1, "lap": 5}]})
     found = timing.lap_time_consistency(t)
